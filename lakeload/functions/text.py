@@ -15,20 +15,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-@F.pandas_udf("string")
-def nfc_trimmed(s: pd.Series) -> pd.Series:
-    """Unicode NFC form with edge white space removed."""
+def _nfc_trimmed(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC").str.strip()
 
 
-@F.pandas_udf("string")
-def text_key(s: pd.Series) -> pd.Series:
-    """Comparison key: NFC, trimmed, inner white space runs collapsed to one
-    space, lower-cased; NULL for null or blank input."""
+def _text_key(s: pd.Series) -> pd.Series:
     out = s.str.normalize("NFC").str.split().str.join(" ").str.lower()
     return out.where(out.str.len() > 0, None)
 
 
+_UDFS: dict = {}
+
+
+def _udf(fn):
+    if fn not in _UDFS:
+        _UDFS[fn] = F.pandas_udf(fn, "string")
+    return _UDFS[fn]
+
+
+def nfc_trimmed(c: Column) -> Column:
+    """Unicode NFC form with edge white space removed."""
+    return _udf(_nfc_trimmed)(c)
+
+
+def text_key(c: Column) -> Column:
+    """Comparison key: NFC, trimmed, inner white space runs collapsed to one
+    space, lower-cased; NULL for null or blank input."""
+    return _udf(_text_key)(c)
+
+
 def hashed(c: Column) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 text."""
     return F.sha2(c, 256)
