@@ -92,7 +92,7 @@ def day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     first_period = F.get(F.get(F.col("TimeSeries"), 0)["Period"], 0)
     res = first_period["resolution"]
     hours = lt.whole_hours("window_start", "window_end")
-    readable = F.filter(all_points(cur), lambda p: p["quantity"].try_cast("double").isNotNull())
+    readable = F.filter(all_points(), lambda p: p["quantity"].try_cast("double").isNotNull())
     positions = F.filter(F.transform(readable, lambda p: p["position"].try_cast("int")),
                          lambda x: x.isNotNull())
     present = F.size(F.array_distinct(positions))
@@ -271,7 +271,7 @@ def hierarchy_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_meters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate count of meters reporting readable data per local day."""
     cur = current_responses(_series(spark, tables_dir))
-    readable = F.exists(all_points(cur), lambda p: p["quantity"].try_cast("double").isNotNull())
+    readable = F.exists(all_points(), lambda p: p["quantity"].try_cast("double").isNotNull())
     return (cur.where(readable)
             .groupBy(lt.local_date("window_start").alias("local_date"))
             .agg(F.approx_count_distinct("meter_id", rsd=0.01).cast("double")

@@ -91,7 +91,7 @@ def current_readings(series: DataFrame) -> DataFrame:
                        "r.resolution", "r.quantity", "r.quality", "r.fetched_at")
 
 
-def all_points(series: DataFrame) -> DataFrame:
+def all_points() -> Column:
     """Array of every point of a response row (for per-row checks)."""
     return F.flatten(F.transform(
         F.col("TimeSeries"), lambda t: F.flatten(F.transform(t["Period"], lambda p: p["Point"]))))
