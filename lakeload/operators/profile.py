@@ -20,34 +20,51 @@ def _is_integral(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, _INTEGRAL)
 
 
-def _as_text(c: str):
-    return F.col(c).cast("string")
+def _unpivot(wide: DataFrame, columns: list[str], fields: list[tuple[str, str]],
+             names: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per column from a one-row aggregate; absent fields are nulls
+    of the given type; ``carry`` columns are repeated on every row."""
+    parts = []
+    for i, c in enumerate(columns):
+        parts.append(F.lit(c))
+        for prefix, dtype in fields:
+            name = f"{prefix}{i}"
+            parts.append(F.col(name) if name in wide.columns else F.lit(None).cast(dtype))
+    return wide.select(*carry, F.stack(F.lit(len(columns)), *parts).alias("column_name", *names))
 
 
 def exact_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls, distinct values, min and max (as text) of every column,
-    with mean, sample deviation and median for int and bigint columns."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(c).alias(f"nn{i}"), F.count_distinct(c).alias(f"nd{i}"),
-                 F.min(c).cast("string").alias(f"mi{i}"), F.max(c).cast("string").alias(f"ma{i}")]
-        if _is_integral(df, c):
-            aggs += [F.avg(c).alias(f"me{i}"), F.stddev_samp(c).alias(f"sd{i}"),
-                     F.median(c).cast("double").alias(f"md{i}")]
-    wide = df.agg(*aggs)
-    parts = []
-    for i, c in enumerate(df.columns):
-        num = _is_integral(df, c)
-        parts += [F.lit(c), F.col(f"nn{i}"), F.col(f"nd{i}"), F.col(f"mi{i}"), F.col(f"ma{i}"),
-                  F.col(f"me{i}") if num else F.lit(None).cast("double"),
-                  F.col(f"sd{i}") if num else F.lit(None).cast("double"),
-                  F.col(f"md{i}") if num else F.lit(None).cast("double")]
-    stacked = wide.select("__rows", F.stack(F.lit(len(df.columns)), *parts).alias(
-        "column_name", "nn", "n_distinct", "min_value", "max_value", "mean", "stddev", "median"))
-    return stacked.select(
-        F.lit(table_name).alias("table_name"), "column_name",
-        F.col("__rows").alias("n_rows"), (F.col("__rows") - F.col("nn")).alias("n_nulls"),
-        "n_distinct", "min_value", "max_value", "mean", "stddev", "median")
+    with mean, sample deviation and median for int and bigint columns.
+
+    Three one-pass aggregates (plain, distinct, median) keep each plan
+    simple: mixing distinct and percentile aggregates in one plan forces the
+    slow sort-based path for all of them.
+    """
+    cols = df.columns
+    nums = [i for i, c in enumerate(cols) if _is_integral(df, c)]
+    plain = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(cols):
+        plain += [F.count(c).alias(f"nn{i}"), F.min(c).cast("string").alias(f"mi{i}"),
+                  F.max(c).cast("string").alias(f"ma{i}")]
+    for i in nums:
+        plain += [F.avg(cols[i]).alias(f"me{i}"), F.stddev_samp(cols[i]).alias(f"sd{i}")]
+    base = _unpivot(df.agg(*plain), cols, [("nn", "bigint"), ("mi", "string"), ("ma", "string"),
+                                           ("me", "double"), ("sd", "double")],
+                    ["nn", "min_value", "max_value", "mean", "stddev"], carry=("__rows",))
+    distinct = _unpivot(df.agg(*[F.count_distinct(c).alias(f"nd{i}") for i, c in enumerate(cols)]),
+                        cols, [("nd", "bigint")], ["n_distinct"])
+    if nums:
+        medians = _unpivot(df.agg(*[F.median(cols[i]).cast("double").alias(f"md{i}")
+                                    for i in nums]), cols, [("md", "double")], ["median"])
+    else:
+        medians = _unpivot(df.agg(F.count(F.lit(1)).alias("__n")), cols, [("md", "double")],
+                           ["median"])
+    j = base.join(distinct, "column_name").join(medians, "column_name")
+    return j.select(F.lit(table_name).alias("table_name"), "column_name",
+                    F.col("__rows").alias("n_rows"),
+                    (F.col("__rows") - F.col("nn")).alias("n_nulls"),
+                    "n_distinct", "min_value", "max_value", "mean", "stddev", "median")
 
 
 def approx_profile(df: DataFrame, table_name: str, rsd: float = 0.01,
