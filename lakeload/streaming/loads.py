@@ -129,7 +129,7 @@ def stream_changes_to_silver(spark: SparkSession, change_path: str, schema: Stru
 # ---------------------------------------------------------------- bank landing
 
 def stream_landing_to_bronze(spark: SparkSession, landing_base: str, landing_root: str,
-                             bronze_path: str, checkpoint: str, max_files: int = 50) -> None:
+                             bronze_path: str, checkpoint: str, max_files: int = 2000) -> None:
     """Stream newly landed bank CSV files into bronze (partitioned by year).
 
     The Parquet file sink commits each batch atomically with the stream
