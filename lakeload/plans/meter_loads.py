@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions import localtime as lt
-from lakeload.session import LOCAL_ZONE, new_work_dir, read_table, use_utc
+from lakeload.session import LOCAL_ZONE, new_work_dir, path_exists, read_table, use_utc
 from lakeload.sinks.checkpoint_store import CheckpointStore
 from lakeload.sources.meter_api import (WINDOW_KEY, all_points, current_readings,
                                         current_responses)
@@ -30,6 +30,8 @@ READING_COLUMNS = ["meter_id", "reading_start", "resolution", "quantity", "quali
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:

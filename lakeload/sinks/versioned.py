@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.session import path_exists
+
 _LOG_SCHEMA = "version bigint, location string, committed_at timestamp"
 
 
@@ -25,10 +27,13 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_versions")
-        except AnalysisException:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
+        log = f"{self.root}/_versions"
+        if path_exists(self.spark, log):
+            try:
+                return self.spark.read.schema(_LOG_SCHEMA).parquet(log)
+            except AnalysisException:
+                pass
+        return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def current_version(self) -> int:
         row = self._log().agg(F.max("version")).first()

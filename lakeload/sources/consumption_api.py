@@ -47,9 +47,11 @@ def page_records(pages: DataFrame) -> DataFrame:
     Columns: request_id, record_no (1-based), window_start, fetched_at,
     HourUTC (UTC instant), HourDK (wall time), codes, titles, ConsumptionkWh.
     """
-    good = parse_pages(pages.where(F.col("status_code") == 200)).where("has_records")
-    rows = good.select("request_id", "window_start", "fetched_at",
-                       F.posexplode("envelope.records").alias("pos", "r"))
+    # posexplode of a missing records list yields no rows, so no filter on
+    # the parsed body is needed (a filter would make Spark parse it twice).
+    env = F.from_json(F.col("body"), ENVELOPE_SCHEMA)
+    rows = pages.where(F.col("status_code") == 200).select(
+        "request_id", "window_start", "fetched_at", F.posexplode(env["records"]).alias("pos", "r"))
     return rows.select(
         "request_id",
         (F.col("pos") + 1).cast("int").alias("record_no"),
