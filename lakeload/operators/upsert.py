@@ -40,6 +40,18 @@ def reduce_batch(batch: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest_per_key(batch, keys, order=list(order))
 
 
+def anti_join_null_safe(left: DataFrame, right_keys: DataFrame, keys: Sequence[str]
+                        ) -> DataFrame:
+    """Rows of ``left`` whose key does not occur in ``right_keys``; a NULL
+    key part matches NULL, so a replayed batch replaces its own rows."""
+    r = right_keys.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = c if cond is None else (cond & c)
+    return left.join(r, cond, "left_anti")
+
+
 def keyed_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                  order: Sequence[str] = (), newer_wins: bool = False) -> DataFrame:
     """Rows of ``batch`` replace rows of ``target`` with the same key.
@@ -51,7 +63,7 @@ def keyed_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     keys = list(keys)
     batch = reduce_batch(batch.select(*target.columns), keys, order) if order else batch
     if not newer_wins:
-        kept = target.join(batch.select(*keys), keys, "left_anti")
+        kept = anti_join_null_safe(target, batch.select(*keys), keys)
         return kept.unionByName(batch)
     both = target.withColumn("__side", F.lit(0)).unionByName(batch.withColumn("__side", F.lit(1)))
     return latest_per_key(both, keys, order=[*order, "__side"], tiebreak=[]).drop("__side")

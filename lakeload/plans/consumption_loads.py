@@ -109,7 +109,7 @@ def load_consumption_bronze(spark: SparkSession, pages: DataFrame, bronze_root:
         table.commit(merged)
     elif mode == "append":
         out = recs.select(*BRONZE_COLUMNS,
-                          F.date_format("window_start", "yyyyMMddHHmmss").alias("dwh_window"))
+                          F.date_format("window_start", "yyyyMMdd'T'HHmmss").alias("dwh_window"))
         partitioned_write(out, bronze_root, ("dwh_window",), replace_partitions=True)
     else:
         raise ValueError(f"mode must be 'upsert' or 'append', not {mode!r}")
