@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.localtime import days_between
 from lakeload.operators.latest import latest_per_key
-from lakeload.session import read_table, use_utc
+from lakeload.session import materialize, new_work_dir, read_table, use_utc
 
 TRIPLE = ["FromDatasetName", "ToDatasetName", "ToLayer"]
 DEFAULT_STATE = dt.datetime(2023, 12, 1, tzinfo=dt.timezone.utc)
@@ -83,14 +83,33 @@ def regressions_of(history: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- queries
 
+def store_defaults(states: DataFrame, store_path: str) -> None:
+    """Append the default state of every never-written triple to the store,
+    so later reads find a row; ``states`` is the output of
+    :func:`states_with_default`."""
+    rows = (states.where("is_default")
+            .select(*TRIPLE, "DeltaState", F.current_timestamp().alias("written_at")))
+    rows.coalesce(1).write.mode("append").parquet(store_path)
+
+
 def checkpoint_state(spark: SparkSession, tables_dir: str,
                      extra: Sequence[tuple[str, str, str]] = (("person", "person", "gold"),),
                      default: dt.datetime = DEFAULT_STATE) -> DataFrame:
-    """Current checkpoint of every known triple and of ``extra`` triples."""
+    """Current checkpoint of every known triple and of ``extra`` triples.
+
+    The history is copied to a checkpoint store in the work folder and the
+    defaults of never-written triples are stored there, as a load reading
+    them would; the returned states are those seen before that write.
+    """
     hist = _history(spark, tables_dir)
     asked = hist.select(*TRIPLE).unionByName(
         spark.createDataFrame(list(extra), ", ".join(f"{c} string" for c in TRIPLE))).distinct()
-    return states_with_default(hist, asked, default)
+    store = f"{new_work_dir(spark, 'checkpoints')}/store"
+    hist.write.parquet(store)
+    states = states_with_default(spark.read.parquet(store), asked, default)
+    result = materialize(states, f"{store}-states")
+    store_defaults(result, store)
+    return result
 
 
 def pending_windows(spark: SparkSession, tables_dir: str,
