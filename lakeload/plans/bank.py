@@ -25,7 +25,8 @@ from lakeload.functions.parsing import (DANISH_AMOUNT, DANISH_COUNT, danish_amou
                                         danish_count, strict_date)
 from lakeload.functions.text import hashed, key_dictionary, nfc_trimmed, text_key
 from lakeload.operators.joins import join_small
-from lakeload.session import read_table, use_utc
+from lakeload.session import new_work_dir, read_table, use_utc
+from lakeload.sinks.tables import write_quarantine
 
 DATA_COLUMNS = ["Status", "Instrument_navn", "Opdateret_den", "Transaktionstype", "Antal",
                 "Total"]
@@ -226,8 +227,9 @@ def running_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed bank rows failing validation."""
-    return quarantine_of(_landing(spark, tables_dir))
+    """Landed bank rows failing validation, written to a quarantine table."""
+    path = f"{new_work_dir(spark, 'bank-quarantine')}/quarantine"
+    return write_quarantine(quarantine_of(_landing(spark, tables_dir)), path)
 
 
 def relanded_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from lakeload.functions import localtime as lt
 from lakeload.operators.latest import latest_per_key
-from lakeload.session import read_table, use_utc
+from lakeload.session import new_work_dir, read_table, use_utc
+from lakeload.sinks.tables import write_quarantine
 from lakeload.sources.consumption_api import (BRONZE_COLUMNS, RECORD_KEY,
                                               page_records, parse_pages)
 
@@ -187,8 +188,12 @@ def latest_per_hour_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome, counts, repeated keys and hour coverage of every page."""
-    return page_checks(_pages(spark, tables_dir))
+    """Outcome, counts, repeated keys and hour coverage of every page; failed
+    and unreadable pages are also written to a quarantine table."""
+    result = page_checks(_pages(spark, tables_dir))
+    path = f"{new_work_dir(spark, 'page-quarantine')}/quarantine"
+    write_quarantine(quarantine_pages(result), path)
+    return result
 
 
 def value_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
