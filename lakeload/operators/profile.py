@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
+from lakeload.operators.quantile import exact_median
+
 _INTEGRAL = (IntegerType, LongType)
 
 
@@ -37,9 +39,10 @@ def exact_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls, distinct values, min and max (as text) of every column,
     with mean, sample deviation and median for int and bigint columns.
 
-    Three one-pass aggregates (plain, distinct, median) keep each plan
-    simple: mixing distinct and percentile aggregates in one plan forces the
-    slow sort-based path for all of them.
+    Plain statistics, distinct counts and medians are separate plans: mixing
+    distinct and percentile aggregates in one plan forces the slow sort-based
+    path for all of them.  Medians are exact and distributed
+    (:func:`exact_median`), so no task holds a whole column.
     """
     cols = df.columns
     nums = [i for i, c in enumerate(cols) if _is_integral(df, c)]
@@ -55,12 +58,14 @@ def exact_profile(df: DataFrame, table_name: str) -> DataFrame:
     distinct = _unpivot(df.agg(*[F.count_distinct(c).alias(f"nd{i}") for i, c in enumerate(cols)]),
                         cols, [("nd", "bigint")], ["n_distinct"])
     if nums:
-        medians = _unpivot(df.agg(*[F.median(cols[i]).cast("double").alias(f"md{i}")
-                                    for i in nums]), cols, [("md", "double")], ["median"])
+        parts = []
+        for i in nums:
+            parts += [F.lit(cols[i]), F.col(cols[i]).cast("bigint")]
+        long = df.select(F.stack(F.lit(len(nums)), *parts).alias("column_name", "__v"))
+        medians = exact_median(long, ["column_name"], "__v")
     else:
-        medians = _unpivot(df.agg(F.count(F.lit(1)).alias("__n")), cols, [("md", "double")],
-                           ["median"])
-    j = base.join(distinct, "column_name").join(medians, "column_name")
+        medians = df.sparkSession.createDataFrame([], "column_name string, median double")
+    j = base.join(distinct, "column_name").join(medians, "column_name", "left")
     return j.select(F.lit(table_name).alias("table_name"), "column_name",
                     F.col("__rows").alias("n_rows"),
                     (F.col("__rows") - F.col("nn")).alias("n_nulls"),

@@ -15,6 +15,7 @@ from lakeload.functions import localtime as lt
 from lakeload.functions.text import key_dictionary
 from lakeload.operators.hierarchy import descendant_pairs
 from lakeload.operators.latest import rank_top
+from lakeload.operators.quantile import exact_median
 from lakeload.operators.rollup import hourly_totals, rollup, rolling_sum
 from lakeload.session import read_table, use_utc
 from lakeload.sources.meter_api import (WINDOW_KEY, all_points, current_readings,
@@ -134,8 +135,7 @@ def spike_flags(spark: SparkSession, tables_dir: str, factor: float = 10.0,
                 floor: float = 0.1) -> DataFrame:
     """Readings above ``factor`` times the meter's median (and above ``floor``)."""
     cur = current_readings(_series(spark, tables_dir)).where(F.col("quantity").isNotNull())
-    medians = (cur.groupBy("meter_id", "resolution")
-               .agg(F.median("quantity").alias("meter_median")))
+    medians = exact_median(cur, ["meter_id", "resolution"], "quantity", out="meter_median")
     j = cur.join(medians, ["meter_id", "resolution"])
     flagged = j.where((F.col("quantity") > F.col("meter_median") * factor)
                       & (F.col("quantity") > floor))

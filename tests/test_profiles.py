@@ -47,3 +47,13 @@ def test_approx_median_rank_bound(spark):
     values = sorted(x.v for x in df.collect())
     lo, hi = values[int(0.49 * len(values)) - 1], values[int(0.51 * len(values))]
     assert lo <= r.approx_median <= hi
+
+
+def test_exact_median_brute_force(spark):
+    from lakeload.operators.quantile import exact_median
+
+    rows = [("a", v) for v in [5, 1, 3, 3, 9, 10]] + [("b", v) for v in [7]] + \
+           [("c", None)] + [("d", v) for v in range(1000)] + [("e", 2), ("e", 2), ("e", 4)]
+    df = spark.createDataFrame(rows, "g string, v long").repartition(5)
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    assert got == {"a": 4.0, "b": 7.0, "d": 499.5, "e": 2.0}
