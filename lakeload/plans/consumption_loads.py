@@ -20,11 +20,10 @@ from lakeload.functions import localtime as lt
 from lakeload.operators.changes import keyed_commit_changes
 from lakeload.operators.latest import latest_per_key
 from lakeload.operators.sequence import dense_sequence
-from lakeload.operators.upsert import keyed_upsert
-from lakeload.session import LOCAL_ZONE, new_work_dir, read_table, use_utc
+from lakeload.session import LOCAL_ZONE, new_work_dir, path_exists, read_table, use_utc
 from lakeload.sinks.checkpoint_store import CheckpointStore
 from lakeload.sinks.tables import land_raw_payloads, partitioned_write
-from lakeload.sinks.versioned import VersionedTable
+from lakeload.sinks.partition_upsert import upsert_partitions
 from lakeload.sources.consumption_api import (BRONZE_COLUMNS, RECORD_KEY, page_records,
                                               parse_pages)
 
@@ -84,7 +83,8 @@ def load_consumption_bronze(spark: SparkSession, pages: DataFrame, bronze_root:
     """Load day windows from the checkpoint through ``limit`` into bronze.
 
     ``mode`` is ``"upsert"`` (keyed on HourUTC, DK19Code, DK36Code; the
-    incoming record wins, and within a response the last occurrence) or
+    incoming record wins, and within a response the last occurrence; only
+    the UTC-day partitions of the loaded hours are rewritten) or
     ``"append"`` (every record; each window is its own replaceable partition,
     so replaying a window adds no duplicates).  The checkpoint is set to the
     end of the last loaded window, after the data.
@@ -103,10 +103,8 @@ def load_consumption_bronze(spark: SparkSession, pages: DataFrame, bronze_root:
     if mode == "upsert":
         batch = latest_per_key(recs, RECORD_KEY, order=["window_start", "record_no"],
                                tiebreak=[]).select(*BRONZE_COLUMNS)
-        table = VersionedTable(spark, bronze_root)
-        current = table.read()
-        merged = batch if current is None else keyed_upsert(current, batch, RECORD_KEY)
-        table.commit(merged)
+        upsert_partitions(spark, bronze_root, batch.withColumn("hour_date", hour_date()),
+                          RECORD_KEY, "hour_date")
     elif mode == "append":
         out = recs.select(*BRONZE_COLUMNS,
                           F.date_format("window_start", "yyyyMMdd'T'HHmmss").alias("dwh_window"))
@@ -118,10 +116,15 @@ def load_consumption_bronze(spark: SparkSession, pages: DataFrame, bronze_root:
     return {"windows": windows.count(), "last_day": last["local_date"]}
 
 
+def hour_date() -> "F.Column":
+    """UTC date of ``HourUTC``: the bronze partition an hourly key lives in."""
+    return lt.local_date("HourUTC", "UTC")
+
+
 def read_bronze(spark: SparkSession, bronze_root: str, mode: str = "upsert") -> DataFrame:
-    if mode == "upsert":
-        df = VersionedTable(spark, bronze_root).read()
-        return df if df is not None else spark.createDataFrame([], page_records_schema())
+    """Bronze consumption rows, without the partition and replay columns."""
+    if not path_exists(spark, bronze_root):
+        return spark.createDataFrame([], page_records_schema())
     return spark.read.parquet(bronze_root).select(*BRONZE_COLUMNS)
 
 

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.operators.changes import apply_changes
-from lakeload.operators.latest import latest_per_key
-from lakeload.functions.localtime import utc_hour
+from lakeload.functions.localtime import local_date, utc_hour
 from lakeload.plans.bank_loads import transform_landing
+from lakeload.plans.consumption_loads import hour_date
+from lakeload.sinks.partition_upsert import replace_groups, upsert_partitions
 from lakeload.sinks.versioned import VersionedTable
 from lakeload.sources.consumption_api import BRONZE_COLUMNS, RECORD_KEY, page_records
 from lakeload.sources.landing_files import BANK_CSV_SCHEMA
@@ -49,13 +50,10 @@ def upsert_pages_batch(bronze_root: str) -> BatchFn:
     position), so batches may arrive in any split."""
     def apply(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
-        recs = page_records(batch).select(*BRONZE_COLUMNS, *CONSUMPTION_ORDER)
-        incoming = latest_per_key(recs, RECORD_KEY, order=CONSUMPTION_ORDER, tiebreak=[])
-        table = VersionedTable(spark, bronze_root)
-        current = table.read()
-        merged = incoming if current is None else latest_per_key(
-            current.unionByName(incoming), RECORD_KEY, order=CONSUMPTION_ORDER, tiebreak=[])
-        table.commit(merged)
+        recs = (page_records(batch).select(*BRONZE_COLUMNS, *CONSUMPTION_ORDER)
+                .withColumn("hour_date", hour_date()))
+        upsert_partitions(spark, bronze_root, recs, RECORD_KEY, "hour_date",
+                          order=CONSUMPTION_ORDER)
     return apply
 
 
@@ -64,7 +62,7 @@ def stream_pages_to_bronze(spark: SparkSession, source: str, schema: StructType,
     """Stream landed API pages into the keyed consumption bronze table."""
     run_file_stream(spark, source, schema, upsert_pages_batch(bronze_root), checkpoint,
                     max_files=max_files)
-    return VersionedTable(spark, bronze_root).read().select(*BRONZE_COLUMNS, "fetched_at")
+    return spark.read.parquet(bronze_root).select(*BRONZE_COLUMNS, "fetched_at")
 
 
 # ---------------------------------------------------------------- meter hourly totals
@@ -80,15 +78,10 @@ def hourly_windows_batch(totals_root: str) -> BatchFn:
                   .agg(F.sum("quantity").alias("kwh"), F.count("quantity").alias("n_points")))
         # A window whose newest response has no points keeps one empty row,
         # so it still displaces the older response's hours.
-        incoming = fetched.join(hourly, WINDOW_KEY, "left")
-        table = VersionedTable(spark, totals_root)
-        current = table.read()
-        both = incoming if current is None else current.unionByName(incoming)
-        w = Window.partitionBy(*WINDOW_KEY)
-        newest = (both.withColumn("__max", F.max("fetched_at").over(w))
-                  .where(F.col("fetched_at") == F.col("__max")).drop("__max")
-                  .dropDuplicates([*WINDOW_KEY, "bucket_start"]))
-        table.commit(newest)
+        incoming = (fetched.join(hourly, WINDOW_KEY, "left")
+                    .withColumn("window_date", local_date("window_start")))
+        replace_groups(spark, totals_root, incoming, WINDOW_KEY, "window_date", "fetched_at",
+                       ["bucket_start"])
     return apply
 
 
@@ -98,7 +91,7 @@ def stream_meter_hourly(spark: SparkSession, source: str, schema: StructType,
     hours of a window when it is fetched again."""
     run_file_stream(spark, source, schema, hourly_windows_batch(totals_root), checkpoint,
                     max_files=max_files)
-    totals = VersionedTable(spark, totals_root).read().where(F.col("bucket_start").isNotNull())
+    totals = spark.read.parquet(totals_root).where(F.col("bucket_start").isNotNull())
     return (totals.groupBy("meter_id", "bucket_start")
             .agg(F.sum("kwh").alias("kwh"), F.sum("n_points").alias("n_points")))
 
