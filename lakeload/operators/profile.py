@@ -75,18 +75,32 @@ def exact_profile(df: DataFrame, table_name: str) -> DataFrame:
 def approx_profile(df: DataFrame, table_name: str, rsd: float = 0.01,
                    accuracy: int = 10_000) -> DataFrame:
     """Exact row count, approximate distinct count of every column and an
-    approximate median of int and bigint columns."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"ad{i}"))
-        if _is_integral(df, c):
-            aggs.append(F.percentile_approx(c, 0.5, accuracy).cast("double").alias(f"am{i}"))
-    wide = df.agg(*aggs)
+    approximate median of int and bigint columns.
+
+    The table is unpivoted to (column, value) rows and each sketch runs once,
+    grouped by column: one HyperLogLog++ and one quantile sketch per column
+    in a single small aggregate (a wide one-row aggregate would generate
+    code for every sketch's registers at once).  Values are compared through
+    their text form, which is one-to-one for the profiled types.
+    """
+    cols = df.columns
     parts = []
-    for i, c in enumerate(df.columns):
-        parts += [F.lit(c), F.col(f"ad{i}").cast("double"),
-                  F.col(f"am{i}") if _is_integral(df, c) else F.lit(None).cast("double")]
-    stacked = wide.select("__rows", F.stack(F.lit(len(df.columns)), *parts).alias(
-        "column_name", "approx_distinct", "approx_median"))
-    return stacked.select(F.lit(table_name).alias("table_name"), "column_name",
-                          F.col("__rows").alias("n_rows"), "approx_distinct", "approx_median")
+    for c in cols:
+        parts += [F.lit(c), F.col(c).cast("string")]
+    long = df.select(F.stack(F.lit(len(cols)), *parts).alias("column_name", "value"))
+    distinct = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
+    nums = [c for c in cols if _is_integral(df, c)]
+    if nums:
+        nparts = []
+        for c in nums:
+            nparts += [F.lit(c), F.col(c).cast("bigint")]
+        nlong = df.select(F.stack(F.lit(len(nums)), *nparts).alias("column_name", "v"))
+        medians = nlong.groupBy("column_name").agg(
+            F.percentile_approx("v", 0.5, accuracy).cast("double").alias("approx_median"))
+    else:
+        medians = df.sparkSession.createDataFrame([], "column_name string, approx_median double")
+    out = distinct.join(medians, "column_name", "left")
+    return out.select(F.lit(table_name).alias("table_name"), "column_name", "n_rows",
+                      "approx_distinct", "approx_median")

@@ -24,16 +24,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that need intermediate tables or streaming checkpoints write below
     it, so every executor sees the same files and a lost executor loses no
-    state.
+    state.  When it is unset, the catalog's warehouse folder (which managed
+    tables already require to be shared) holds the work tables instead.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by "
-            "all executors before running jobs that write work tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        found = f"{warehouse.rstrip('/')}/_lakeload_work"
     return found.rstrip("/")
 
 
