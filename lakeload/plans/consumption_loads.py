@@ -5,7 +5,7 @@ answered by its latest page with status 200 and a body, by ``fetched_at``
 then ``request_id``.  Moving forward from the checkpoint, loading stops
 before the first window without such a page or with an empty records list
 and does not advance past it.  The whole range is one Spark plan; only the
-first failing day and the last loaded window end reach the driver.
+first failing day and the last loaded window end reach the Spark driver.
 """
 
 from __future__ import annotations
