@@ -56,7 +56,7 @@ def page_checks(pages: DataFrame) -> DataFrame:
     out = p.withColumn("outcome", outcome).select(
         "request_id", "window_start", "status_code", "outcome",
         F.when(counted, n_records).cast("int").alias("n_records"),
-        F.when(p.status_code == 200, F.col("envelope.total").try_cast("bigint"))
+        F.when(F.col("has_records"), F.col("envelope.total").try_cast("bigint"))
         .alias("declared_total"),
         F.when(counted, n_records - F.size(F.array_distinct(keys))).cast("int")
         .alias("n_repeated_keys"),

@@ -14,7 +14,7 @@ WITH p AS (
 )
 SELECT request_id, window_start, status_code, outcome,
        CAST(CASE WHEN outcome IN ('ok', 'empty') THEN len(recs) END AS INTEGER) AS n_records,
-       CASE WHEN status_code = 200 AND json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.total') AS BIGINT) END AS declared_total,
+       CASE WHEN coalesce(has_records, false) THEN TRY_CAST(json_extract_string(body, '$.total') AS BIGINT) END AS declared_total,
        CAST(CASE WHEN outcome IN ('ok', 'empty')
                  THEN len(recs) - len(list_distinct(list_transform(recs, lambda r: {'h': r.HourUTC, 'a': r.DK19Code, 'b': r.DK36Code}))) END AS INTEGER) AS n_repeated_keys,
        CAST(CASE WHEN outcome IN ('ok', 'empty')
