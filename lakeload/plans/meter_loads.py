@@ -65,12 +65,17 @@ def load_meter_readings(spark: SparkSession, series: DataFrame, bronze_path: str
                    .select(*WINDOW_KEY))
         new_content = (old.join(winners, WINDOW_KEY, "left_anti")
                        .unionByName(readings.join(winners, WINDOW_KEY, "left_semi")))
-    staged = f"{new_work_dir(spark, 'meter-stage')}/readings"
     cols = [*READING_COLUMNS, "window_start", "window_date"]
-    new_content.select(*cols).write.partitionBy("window_date").parquet(staged)
-    (spark.read.parquet(staged).select(*cols).repartition("window_date").write
-     .partitionBy("window_date").mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(bronze_path))
+    if existing is None:
+        # Nothing is read from the target, so it can be written directly.
+        (new_content.select(*cols).repartition("window_date").write
+         .partitionBy("window_date").parquet(bronze_path))
+    else:
+        staged = f"{new_work_dir(spark, 'meter-stage')}/readings"
+        new_content.select(*cols).write.partitionBy("window_date").parquet(staged)
+        (spark.read.parquet(staged).select(*cols).repartition("window_date").write
+         .partitionBy("window_date").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(bronze_path))
     store.set(BRONZE_TRIPLE, newest)
     return {"through": newest}
 

@@ -42,6 +42,8 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Se
             merged = anti_join_null_safe(old, batch.select(*keys), keys).unionByName(batch)
     else:
         merged = latest_per_key(batch, keys, order=list(order), tiebreak=[]) if order else batch
+        merged.repartition(partition_col).write.partitionBy(partition_col).parquet(path)
+        return
     _swap_partitions(spark, merged, path, partition_col)
 
 
@@ -53,7 +55,8 @@ def replace_groups(spark: SparkSession, path: str, batch: DataFrame, groups: Seq
     lives in one partition, so only touched partitions are rewritten."""
     groups, cols = list(groups), batch.columns
     both = batch
-    if path_exists(spark, path):
+    exists = path_exists(spark, path)
+    if exists:
         touched = batch.select(partition_col).distinct()
         old = spark.read.parquet(path).select(*cols).join(touched, partition_col, "left_semi")
         both = old.select(*cols).unionByName(batch)
@@ -61,6 +64,9 @@ def replace_groups(spark: SparkSession, path: str, batch: DataFrame, groups: Seq
     newest = (both.withColumn("__max", F.max(version_col).over(w))
               .where(F.col(version_col) == F.col("__max")).drop("__max")
               .dropDuplicates([*groups, *row_keys]))
+    if not exists:
+        newest.repartition(partition_col).write.partitionBy(partition_col).parquet(path)
+        return
     _swap_partitions(spark, newest, path, partition_col)
 
 
