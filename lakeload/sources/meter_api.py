@@ -13,10 +13,14 @@ partitioning, so per-window work after it needs no further exchange.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeload.functions.localtime import local_midnight
 from lakeload.functions.parsing import number, utc_instant
+from lakeload.operators.sequence import dense_sequence
 
 WINDOW_KEY = ["meter_id", "window_start"]
 
@@ -95,3 +99,40 @@ def all_points() -> Column:
     """Array of every point of a response row (for per-row checks)."""
     return F.flatten(F.transform(
         F.col("TimeSeries"), lambda t: F.flatten(F.transform(t["Period"], lambda p: p["Point"]))))
+
+
+#: Declared shape of a time-series response body: ``{"result": [{"mRID", "TimeSeries"}]}``.
+RESPONSE_SCHEMA = (
+    "result array<struct<mRID:string, TimeSeries:array<struct<mRID:string, businessType:string, "
+    "measurement_Unit_name:string, Period:array<struct<resolution:string, "
+    "timeInterval:struct<start:string, end:string>, "
+    "Point:array<struct<position:string, quantity:string, quality:string>>>>>>>>"
+)
+
+
+def meter_requests(meters: DataFrame, first_day: dt.date, last_day: dt.date,
+                   batch_size: int = 10) -> DataFrame:
+    """One request per (Danish day window, batch of meter ids).
+
+    Meter ids are numbered densely and grouped into batches of at most
+    ``batch_size``; every batch row then expands to the days of the range
+    with ``sequence``, so the request set is generated, not joined.
+    Columns: window_start, window_end, meter_ids (array<string>).
+    """
+    ids = dense_sequence(meters.select("meter_id").distinct(), ["meter_id"], "__n")
+    batches = (ids.groupBy(F.floor((F.col("__n") - 1) / batch_size).alias("__batch"))
+               .agg(F.sort_array(F.collect_list("meter_id")).alias("meter_ids")))
+    days = batches.select("meter_ids", F.explode(F.sequence(
+        F.lit(first_day), F.lit(last_day), F.expr("INTERVAL 1 DAY"))).alias("__d"))
+    return days.select(local_midnight("__d").alias("window_start"),
+                       local_midnight(F.date_add("__d", 1)).alias("window_end"), "meter_ids")
+
+
+def responses_to_series(responses: DataFrame) -> DataFrame:
+    """Fetched response bodies to one row per meter and window, shaped like
+    the landed meter series (aggregation ``Actual``)."""
+    parsed = responses.select("window_start", "window_end", "fetched_at",
+                              F.explode(F.from_json("body", RESPONSE_SCHEMA)["result"]).alias("m"))
+    return parsed.select(F.col("m.mRID").alias("meter_id"), "window_start", "window_end",
+                         F.lit("Actual").alias("aggregation"), "fetched_at",
+                         F.col("m.TimeSeries").alias("TimeSeries"))

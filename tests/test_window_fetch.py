@@ -53,3 +53,31 @@ def test_fetch_windows_runs_on_executors(spark):
     assert all(r.status_code == 200 and r.attempts == 1 for r in out)
     sizes = {r.day: len(json.loads(r.body)["records"]) for r in out}
     assert sizes["2024-01-02"] == 0 and sizes["2024-01-01"] == 2
+
+
+def _made_up_meter_api(request: dict):
+    # made-up meter responses for the test: one hourly point per meter
+    ids = list(request["meter_ids"])
+    start = request["window_start"].strftime("%Y-%m-%dT%H:%M:%SZ")
+    body = {"result": [{"mRID": m, "TimeSeries": [{"mRID": m, "businessType": "A04",
+                        "measurement_Unit_name": "KWH", "Period": [{"resolution": "PT1H",
+                        "timeInterval": {"start": start, "end": start},
+                        "Point": [{"position": "1", "quantity": "0.5", "quality": "A04"}]}]}]}
+                       for m in ids]}
+    return 200, json.dumps(body)
+
+
+def test_meter_requests_and_parsed_responses(spark):
+    from lakeload.sources.meter_api import (current_readings, meter_requests,
+                                            responses_to_series)
+
+    meters = spark.createDataFrame([(f"m{i:02d}",) for i in range(25)] + [("m00",)],
+                                   "meter_id string")
+    reqs = meter_requests(meters, dt.date(2024, 10, 1), dt.date(2024, 10, 3), batch_size=10)
+    rows = reqs.collect()
+    assert len(rows) == 9
+    assert sorted(len(r.meter_ids) for r in rows) == [5, 5, 5, 10, 10, 10, 10, 10, 10]
+    series = responses_to_series(fetch_windows(reqs, _made_up_meter_api))
+    readings = current_readings(series).collect()
+    assert len(readings) == 25 * 3
+    assert {r.quantity for r in readings} == {0.5}
