@@ -65,6 +65,18 @@ def key_dictionary(df: DataFrame, column: str, *, with_spelling: bool = False
     return out.withColumn(f"{column}__hash", hashed(F.col(f"{column}__key")))
 
 
+def key_dictionaries(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct non-null values of several columns in one pass, with their
+    text key and hash: columns ``column``, ``value``, ``key``, ``hash``."""
+    parts = []
+    for c in columns:
+        parts += [F.lit(c), F.col(c)]
+    pairs = (df.select(F.stack(F.lit(len(columns)), *parts).alias("column", "value"))
+             .where(F.col("value").isNotNull()).distinct())
+    keyed = pairs.select("column", "value", text_key(F.col("value")).alias("key"))
+    return keyed.withColumn("hash", hashed(F.col("key")))
+
+
 def with_text_keys(df: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``<c>__key`` and ``<c>__hash`` for each column by dictionary join."""
     for c in columns:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from lakeload.functions.lineage import arrival_date, load_timestamp, trade_year
 from lakeload.functions.parsing import (DANISH_AMOUNT, DANISH_COUNT, danish_amount,
                                         danish_count, strict_date)
-from lakeload.functions.text import hashed, key_dictionary, nfc_trimmed, text_key
-from lakeload.operators.joins import join_small
+from lakeload.functions.text import hashed, key_dictionaries, nfc_trimmed, text_key
+from lakeload.operators.joins import BROADCAST_ROW_LIMIT
 from lakeload.session import new_work_dir, read_table, use_utc
 from lakeload.sinks.tables import write_quarantine
 
@@ -97,9 +97,17 @@ def transaction_type_of(bronze: DataFrame) -> DataFrame:
 
 def transactions_of(bronze: DataFrame) -> DataFrame:
     """Every bronze row typed, with stock and type hash keys."""
+    names = ["Instrument_navn", "Transaktionstype", "Status"]
+    # One scan builds all three dictionaries; each slice is then broadcast
+    # (after one size check) so the transactions are never shuffled.
+    dictionary = key_dictionaries(bronze, names).cache()
+    small = dictionary.count() <= BROADCAST_ROW_LIMIT
     out = bronze
-    for column in ("Instrument_navn", "Transaktionstype", "Status"):
-        out = join_small(out, key_dictionary(bronze, column), column, "left")
+    for column in names:
+        part = dictionary.where(F.col("column") == column).select(
+            F.col("value").alias(column), F.col("key").alias(f"{column}__key"),
+            F.col("hash").alias(f"{column}__hash"))
+        out = out.join(F.broadcast(part) if small else part, column, "left")
     return out.select(
         F.col("Instrument_navn__hash").alias("stock_key"),
         F.col("Transaktionstype__hash").alias("type_key"),

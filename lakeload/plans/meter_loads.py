@@ -113,6 +113,7 @@ def land_meter_windows(spark: SparkSession, series: DataFrame, landing_path: str
                    F.coalesce("n_meters", F.lit(0)).cast("bigint").alias("n_meters"),
                    F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points"))).cache()
     last_end = out.agg(F.max("window_end")).first()[0]
+    landed.unpersist()
     store.set(LANDING_TRIPLE, last_end if last_end.tzinfo else
               last_end.replace(tzinfo=dt.timezone.utc))
     return out
