@@ -144,6 +144,31 @@ def running_position_of(bronze: DataFrame) -> DataFrame:
     return daily.withColumn("position", F.sum("net_quantity").over(w).cast("bigint"))
 
 
+def monthly_costs_of(bronze: DataFrame) -> DataFrame:
+    """Fees and dividend tax per instrument and trade month.
+
+    Rows are pre-aggregated per raw name, raw type and month in the JVM;
+    only those distinct combinations are normalised in Python.  Costs are
+    the Danish amounts of rows typed 'gebyr' (fee) or 'udbytteskat'
+    (dividend tax) after normalisation; unreadable amounts are ignored.
+    """
+    month = F.trunc(strict_date("Opdateret_den"), "month")
+    per_raw = (bronze.where(month.isNotNull())
+               .groupBy("Instrument_navn", "Transaktionstype", month.alias("month"))
+               .agg(F.sum(danish_amount("Total")).alias("amount"),
+                    F.count(F.lit(1)).alias("n")))
+    typed = per_raw.select(text_key(F.col("Instrument_navn")).alias("name"),
+                           text_key(F.col("Transaktionstype")).alias("kind"),
+                           "month", "amount", "n")
+    costs = typed.where(F.col("name").isNotNull() & F.col("kind").isin("gebyr", "udbytteskat"))
+    return (costs.groupBy(hashed(F.col("name")).alias("stock_key"), "month")
+            .agg(F.sum(F.when(F.col("kind") == "gebyr", F.col("amount")))
+                 .cast("decimal(28,2)").alias("fees"),
+                 F.sum(F.when(F.col("kind") == "udbytteskat", F.col("amount")))
+                 .cast("decimal(28,2)").alias("dividend_tax"),
+                 F.sum("n").alias("n_rows")))
+
+
 # ---------------------------------------------------------------- landing audits
 
 def quarantine_of(landing: DataFrame) -> DataFrame:
@@ -234,6 +259,11 @@ def running_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_position_of(bronze_rows(_landing(spark, tables_dir)))
 
 
+def monthly_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly fees and dividend tax per instrument."""
+    return monthly_costs_of(bronze_rows(_landing(spark, tables_dir)))
+
+
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed bank rows failing validation, written to a quarantine table."""
     path = f"{new_work_dir(spark, 'bank-quarantine')}/quarantine"
