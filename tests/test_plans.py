@@ -29,7 +29,8 @@ def test_landing_scan_prunes_days(spark, scratch):
     df = read_csv_partitions(spark, scratch, BANK_CSV_SCHEMA)
     batch = df.where(arrival_date() > F.lit(dt.date(2024, 1, 1)))
     plan = _plan(batch)
-    assert "PartitionFilters: [" in plan and "make_date" in plan
+    filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "day" in filters and "month" in filters
     assert [r.day for r in batch.collect()] == [2]
 
 
