@@ -33,8 +33,8 @@ def resolution_minutes(res: Column) -> Column:
     """Minutes of an ISO-8601 PTnH / PTnM resolution, NULL otherwise."""
     hours = F.regexp_extract(res, _HOURS, 1)
     minutes = F.regexp_extract(res, _MINUTES, 1)
-    return (F.when(res.rlike(_HOURS), hours.cast("int") * 60)
-            .when(res.rlike(_MINUTES), minutes.cast("int")))
+    return (F.when(res.rlike(_HOURS), hours.try_cast("int") * 60)
+            .when(res.rlike(_MINUTES), minutes.try_cast("int")))
 
 
 def reading_start(start_text: Column, position: Column, res: Column) -> Column:
