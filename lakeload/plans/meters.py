@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeload.functions import localtime as lt
 from lakeload.functions.text import key_dictionary
 from lakeload.operators.hierarchy import descendant_pairs
+from lakeload.operators.joins import join_small
 from lakeload.operators.latest import rank_top
 from lakeload.operators.quantile import exact_median
 from lakeload.operators.rollup import hourly_totals, rollup, rolling_sum
@@ -240,7 +241,8 @@ def consumption_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     cities = key_dictionary(mp, "city_name").select(
         "city_name", F.col("city_name__key").alias("city"))
     mp = mp.join(cities, "city_name", "left")
-    j = daily.join(mp, "meter_id")
+    # Master data is one row per meter: broadcast it after a size check.
+    j = join_small(daily, mp, "meter_id", "inner")
     return (j.groupBy("local_date", "city", "type_of_mp")
             .agg(F.sum("kwh").alias("kwh"), F.count_distinct("meter_id").alias("n_meters")))
 
