@@ -6,9 +6,10 @@ shingles, the prefix, so only texts that meet there are compared.
 
 * Equal sets collapse into one text, and texts with the same prefix and size
   into one group; groups, not documents, enter the index of prefix shingles.
-* Within each shingle's entry the groups first meet only its smallest one, and
-  the members of a group only its smallest member.  Families of near copies
-  thereby become one component with as many comparisons as members.
+* First the members of a group are compared with its smallest member only, and
+  every group with the few groups of other components that it shares most of
+  its prefix with.  This is repeated while many components grow together, so a
+  family of near copies becomes one component without comparing all its pairs.
 * Then every pair that still lies in different components and shares enough of
   its prefixes is compared, so no link between components is missed.
 
@@ -18,6 +19,7 @@ All comparisons are exact, on whole sets of 64-bit shingle hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,12 @@ WORDS = 5
 PERCENT = 75
 #: Shingle frequencies are counted in so many classes, whatever the input.
 CLASSES = 1 << 16
+#: Groups that each group is compared with in a round, before all that remain.
+CLOSEST = 3
+#: Rounds end once one finds so many times fewer links than the first.
+SLOWDOWN = 10
+#: Ids of texts to compare are broadcast up to this number, and joined beyond it.
+BROADCAST_ROWS = 1_000_000
 
 
 def _classes(hashes: np.ndarray) -> np.ndarray:
@@ -107,9 +115,35 @@ def _shared_enough(pairs: DataFrame, percent: int) -> DataFrame:
                        & (F.col("shared") + F.greatest(beyond(a), beyond(b)) >= least))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough, compared exactly.
-    ``sets`` has ``set_key`` and ``shingles``, sorted 64-bit hashes."""
+def _whole_sets(keys: DataFrame, texts: DataFrame, docs: DataFrame, n: int) -> DataFrame:
+    """``set_key`` and ``shingles`` (sorted 64-bit hashes) for the wanted keys,
+    from one document of each."""
+    owners = (texts.join(keys, "set_key", "left_semi").groupBy("set_key")
+              .agg(F.min("first").alias("owner")).select("owner").distinct())
+    owners = materialize(owners, new_work_dir(docs.sparkSession, "compared-texts"))
+    if owners.count() <= BROADCAST_ROWS:
+        owners = F.broadcast(owners)
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(words, n) for words in word_hashes(batch["text"])]
+            digests = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digests.view(np.int64)), pa.array([s.tobytes() for s in sets],
+                                                            pa.binary())], ["set_key", "shingles"])
+
+    picked = docs.join(owners, docs["id"].eqNullSafe(F.col("owner")), "left_semi")
+    return picked.select("text").mapInArrow(whole, "set_key bigint, shingles binary")
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, docs: DataFrame, n: int = WORDS,
+                  percent: int = PERCENT) -> DataFrame:
+    """The pairs (``a``, ``b``) of set keys whose sets are similar enough,
+    compared exactly.  ``pairs`` and ``texts`` must be stored tables."""
+    keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+    sets = materialize(_whole_sets(keys, texts, docs, n),
+                       new_work_dir(docs.sparkSession, "compared-sets"))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -128,6 +162,34 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) ->
             .select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint"))
 
 
+def _closest_groups(index: DataFrame, groups: DataFrame, roots: DataFrame | None,
+                    turn: int, percent: int) -> DataFrame:
+    """For every group the ``CLOSEST`` groups of other components that it meets
+    most often, as pairs (``a``, ``b``) of their smallest members.  In each
+    shingle's entry a group meets one with the smallest root or, if that is its
+    own root, one with the greatest; every ``turn`` picks others among them."""
+    if roots is None:
+        rooted = groups.withColumn("root", F.col("hub"))
+    else:
+        rooted = (groups.join(roots, groups["hub"] == roots["node"], "left")
+                  .withColumn("root", F.coalesce("root", "hub")))
+    listed = index.join(rooted.select("group_key", F.struct(
+        "root", F.xxhash64("hub", F.lit(turn)).alias("draw"), "hub", "size").alias("own")),
+                        "group_key").select("shingle", "own")
+    entry = Window.partitionBy("shingle")
+    met = (listed.withColumn("low", F.min("own").over(entry))
+           .withColumn("high", F.max("own").over(entry)).where("low.root < high.root")
+           .withColumn("other", F.when(F.col("own.root") != F.col("low.root"), F.col("low"))
+                       .otherwise(F.col("high")))
+           .where(F.least("own.size", "other.size") * 100
+                  >= F.greatest("own.size", "other.size") * percent)
+           .groupBy(F.col("own.hub").alias("a"), F.col("other.hub").alias("b"))
+           .agg(F.count(F.lit(1)).alias("shared")))
+    best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
+    return (met.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= CLOSEST)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_duplicate_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                               n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents that chains of similar texts connect.
@@ -150,48 +212,34 @@ def near_duplicate_components(docs: DataFrame, *, id_col: str = "doc_id", text_c
                                             F.first("size").alias("size"),
                                             F.count(F.lit(1)).alias("members"))
 
-    # Prefix shingles in more than one group, and the smallest group of each.
+    # Prefix shingles in more than one group.
     entry = Window.partitionBy("shingle")
     index = materialize(
         found.select("group_key", F.explode("prefix").alias("shingle"))
         .withColumn("lowest", F.min("group_key").over(entry))
         .withColumn("highest", F.max("group_key").over(entry))
-        .where("lowest < highest").select("shingle", "group_key", "lowest").distinct(),
+        .where("lowest < highest").select("shingle", "group_key").distinct(),
         f"{work}/index")
 
-    # Whole sets of all texts that will be compared at all.
-    meeting = (index.select("group_key").union(groups.where("members > 1").select("group_key"))
-               .distinct())
-    compared = texts.join(meeting, "group_key", "left_semi").select("set_key").distinct()
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(words, n) for words in word_hashes(batch["text"])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
-                          .view(np.int64)), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["set_key", "shingles"])
-
-    owners = (texts.join(compared, "set_key", "left_semi").groupBy("set_key")
-              .agg(F.min("first").alias("id")).select("id").distinct())
-    sets = materialize(picked.join(owners, picked["id"].eqNullSafe(owners["id"]), "left_semi")
-                       .select("text").mapInArrow(whole, "set_key bigint, shingles binary")
-                       .dropDuplicates(["set_key"]), f"{work}/sets")
-
-    inside = (texts.join(groups.where("members > 1").select("group_key", "hub"), "group_key")
-              .where("set_key != hub").select(F.col("hub").alias("a"), F.col("set_key").alias("b")))
-    hubs_a = groups.select(F.col("group_key").alias("lowest"), F.col("hub").alias("a"),
-                           F.col("size").alias("size_a"))
-    hubs_b = groups.select("group_key", F.col("hub").alias("b"), F.col("size").alias("size_b"))
-    between = (index.where("group_key != lowest").groupBy("lowest", "group_key")
-               .agg(F.count(F.lit(1)).alias("shared")).join(hubs_a, "lowest")
-               .join(hubs_b, "group_key"))
-    between = _shared_enough(between, percent)
-    first_links = materialize(
-        similar_pairs(inside.union(between.select("a", "b")), sets, percent), f"{work}/links-1")
+    pairs = materialize(
+        texts.join(groups.where("members > 1").select("group_key", "hub"), "group_key")
+        .where("set_key != hub").select(F.col("hub").alias("a"), F.col("set_key").alias("b"))
+        .union(_closest_groups(index, groups, None, 0, percent)), f"{work}/pairs-0")
+    links = [materialize(similar_pairs(pairs, texts, picked, n, percent), f"{work}/links-0")]
+    at_first = found_now = links[0].count()
+    while found_now * SLOWDOWN > at_first:
+        roots = connected_components(reduce(DataFrame.union, links))
+        pairs = materialize(_closest_groups(index, groups, roots, len(links), percent),
+                            f"{work}/pairs-{len(links)}")
+        links.append(materialize(similar_pairs(pairs, texts, picked, n, percent),
+                                 f"{work}/links-{len(links)}"))
+        found_now = links[-1].count()
+    first_links = reduce(DataFrame.union, links)
     roots = connected_components(first_links)
 
     # Whatever still lies in different components but shares enough.
+    meeting = (index.select("group_key").union(groups.where("members > 1").select("group_key"))
+               .distinct())
     rooted = materialize(
         texts.join(meeting, "group_key", "left_semi")
         .join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
@@ -213,8 +261,9 @@ def near_duplicate_components(docs: DataFrame, *, id_col: str = "doc_id", text_c
     rest = (a.join(b, "shingle").where("a < b and root_a != root_b")
             .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
             .groupBy("a", "b", "size_a", "size_b").agg(F.sum("weight").alias("shared")))
-    last_links = similar_pairs(_shared_enough(rest, percent), sets, percent)
-    links = materialize(first_links.union(last_links), f"{work}/links-2")
+    pairs = materialize(_shared_enough(rest, percent).select("a", "b"), f"{work}/pairs-last")
+    last_links = similar_pairs(pairs, texts, picked, n, percent)
+    links = materialize(first_links.union(last_links), f"{work}/links-last")
 
     roots = connected_components(links).withColumnRenamed("node", "set_key")
     firsts = (texts.groupBy("set_key").agg(F.min("first").alias("first"))
