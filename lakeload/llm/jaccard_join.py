@@ -37,6 +37,8 @@ PERCENT = 75
 CLASSES = 1 << 16
 #: Groups that each group is compared with in a round, before all that remain.
 CLOSEST = 3
+#: Least part of its prefix that a group meets elsewhere to take part in rounds.
+PROMISING = 0.4
 #: Rounds end once one finds so many times fewer links than the first.
 SLOWDOWN = 10
 #: Ids of texts to compare are broadcast up to this number, and joined beyond it.
@@ -67,9 +69,9 @@ def shingle_frequencies(docs: DataFrame, n: int = WORDS) -> np.ndarray:
     return total
 
 
-def prefix_size(n: np.ndarray | int, percent: int) -> np.ndarray | int:
+def prefix_size(n: int | Column, percent: int) -> int | Column:
     """Rarest shingles among which a similar set must share at least one."""
-    return n - (percent * n + 99) // 100 + 1
+    return (n * (100 - percent) - n * (100 - percent) % 100) / 100 + 1
 
 
 def shingle_prefixes(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -83,7 +85,7 @@ def shingle_prefixes(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
             sizes, keys, groups, prefixes = [], [], [], []
             for words in word_hashes(batch["text"]):
                 found = shingles(words, n)
-                kept = prefix_size(len(found), percent) if len(found) else 0
+                kept = int(prefix_size(len(found), percent)) if len(found) else 0
                 order = np.lexsort((found, frequency[_classes(found)]))
                 rare = found[order[:kept]]
                 sizes.append(len(found))
@@ -183,10 +185,14 @@ def _closest_groups(index: DataFrame, groups: DataFrame, roots: DataFrame | None
                        .otherwise(F.col("high")))
            .where(F.least("own.size", "other.size") * 100
                   >= F.greatest("own.size", "other.size") * percent)
-           .groupBy(F.col("own.hub").alias("a"), F.col("other.hub").alias("b"))
+           .groupBy(F.col("own.hub").alias("a"), F.col("other.hub").alias("b"),
+                    prefix_size(F.col("own.size"), percent).alias("prefix"))
            .agg(F.count(F.lit(1)).alias("shared")))
+    # Groups that meet others in a small part of their prefix wait for the end.
+    promising = (met.groupBy("a", "prefix").agg(F.sum("shared").alias("all"))
+                 .where(F.col("all") >= PROMISING * F.col("prefix")).select("a"))
     best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
-    return (met.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= CLOSEST)
+    return (met.join(promising, "a", "left_semi").withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= CLOSEST)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
