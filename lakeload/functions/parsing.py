@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes accepted by the strict parsers (whole-string regular expressions).
-DAY_MONTH_YEAR = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_MONTH_YEAR = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Danish count: optional '-', then plain digits or 1-3 digits followed by
 # '.'-separated groups of three.
-DANISH_COUNT = r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)$"
+DANISH_COUNT = r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)\z"
 # Danish amount: a Danish count, ',' and exactly two decimals.
-DANISH_AMOUNT = r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]{2}$"
+DANISH_AMOUNT = r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -9,14 +9,15 @@ plan does not grow with the depth and a lost executor loses no round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.session import materialize, new_work_dir
 
 
-def descendant_pairs(nodes: DataFrame, node: str, parent: str,
-                     max_rounds: int = 10_000) -> DataFrame:
+def descendant_pairs(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """All (ancestor, descendant) pairs; a node is never its own descendant.
 
     ``nodes`` has one row per node with its ``parent`` (NULL for roots).
@@ -31,7 +32,7 @@ def descendant_pairs(nodes: DataFrame, node: str, parent: str,
     work = new_work_dir(nodes.sparkSession, "closure")
     found = materialize(edges, f"{work}/found-0")
     frontier = found
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         step = (frontier.alias("f")
                 .join(edges.alias("e"), F.col("f.descendant") == F.col("e.ancestor"))
                 .select(F.col("f.ancestor").alias("ancestor"),
@@ -44,4 +45,3 @@ def descendant_pairs(nodes: DataFrame, node: str, parent: str,
             return found
         found = materialize(found.unionByName(new), f"{work}/found-{k}")
         frontier = new
-    raise RuntimeError("parent relation deeper than max_rounds")

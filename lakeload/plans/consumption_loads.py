@@ -20,7 +20,8 @@ from lakeload.functions import localtime as lt
 from lakeload.operators.changes import keyed_commit_changes
 from lakeload.operators.latest import latest_per_key
 from lakeload.operators.sequence import dense_sequence
-from lakeload.session import LOCAL_ZONE, new_work_dir, path_exists, read_table, use_utc
+from lakeload.session import (LOCAL_ZONE, latest_instant, new_work_dir, path_exists, read_table,
+                              use_utc)
 from lakeload.sinks.checkpoint_store import CheckpointStore
 from lakeload.sinks.tables import land_raw_payloads, partitioned_write
 from lakeload.sinks.partition_upsert import upsert_partitions
@@ -111,8 +112,7 @@ def load_consumption_bronze(spark: SparkSession, pages: DataFrame, bronze_root:
         partitioned_write(out, bronze_root, ("dwh_window",), replace_partitions=True)
     else:
         raise ValueError(f"mode must be 'upsert' or 'append', not {mode!r}")
-    end = last["window_end"]
-    store.set(TRIPLE, end if end.tzinfo else end.replace(tzinfo=dt.timezone.utc))
+    store.set(TRIPLE, latest_instant(windows, "window_end"))
     return {"windows": windows.count(), "last_day": last["local_date"]}
 
 

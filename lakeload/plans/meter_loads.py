@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions import localtime as lt
-from lakeload.session import LOCAL_ZONE, new_work_dir, path_exists, read_table, use_utc
+from lakeload.session import (LOCAL_ZONE, latest_instant, new_work_dir, path_exists, read_table,
+                              use_utc)
 from lakeload.sinks.checkpoint_store import CheckpointStore
 from lakeload.sources.meter_api import (WINDOW_KEY, all_points, current_readings,
                                         current_responses)
@@ -46,7 +47,7 @@ def load_meter_readings(spark: SparkSession, series: DataFrame, bronze_path: str
     if limit is not None:
         cond = cond & (F.col("fetched_at") <= F.lit(limit))
     batch = series.where(cond)
-    newest = batch.agg(F.max("fetched_at")).first()[0]
+    newest = latest_instant(batch, "fetched_at")
     if newest is None:
         return {"windows": 0}
     responses = current_responses(batch).withColumn("window_date", lt.local_date("window_start"))
@@ -68,12 +69,12 @@ def load_meter_readings(spark: SparkSession, series: DataFrame, bronze_path: str
     cols = [*READING_COLUMNS, "window_start", "window_date"]
     if existing is None:
         # Nothing is read from the target, so it can be written directly.
-        (new_content.select(*cols).repartition("window_date").write
+        (new_content.select(*cols).hint("rebalance", "window_date").write
          .partitionBy("window_date").parquet(bronze_path))
     else:
         staged = f"{new_work_dir(spark, 'meter-stage')}/readings"
         new_content.select(*cols).write.partitionBy("window_date").parquet(staged)
-        (spark.read.parquet(staged).select(*cols).repartition("window_date").write
+        (spark.read.parquet(staged).select(*cols).hint("rebalance", "window_date").write
          .partitionBy("window_date").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(bronze_path))
     store.set(BRONZE_TRIPLE, newest)
@@ -112,10 +113,9 @@ def land_meter_windows(spark: SparkSession, series: DataFrame, landing_path: str
            .select("window_key", "window_start", "window_end",
                    F.coalesce("n_meters", F.lit(0)).cast("bigint").alias("n_meters"),
                    F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points"))).cache()
-    last_end = out.agg(F.max("window_end")).first()[0]
+    last_end = latest_instant(out, "window_end")
     landed.unpersist()
-    store.set(LANDING_TRIPLE, last_end if last_end.tzinfo else
-              last_end.replace(tzinfo=dt.timezone.utc))
+    store.set(LANDING_TRIPLE, last_end)
     return out
 
 

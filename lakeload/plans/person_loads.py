@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeload.operators.changes import apply_changes
 from lakeload.plans.persons import COLUMNS, KEY, _records, change_feed_of
-from lakeload.session import new_work_dir
+from lakeload.session import latest_instant, new_work_dir
 from lakeload.sinks.checkpoint_store import CheckpointStore
 from lakeload.sinks.tables import compact_to_parquet
 from lakeload.sinks.versioned import VersionedTable
@@ -30,11 +30,11 @@ CHANGE_SCHEMA = ("id bigint, firstName string, middleName string, lastName strin
                  "_commit_timestamp timestamp, _commit_version bigint")
 
 
-def write_change_feed(changes: DataFrame, path: str, mode: str = "append") -> None:
+def write_change_feed(changes: DataFrame, path: str) -> None:
     """Store change rows partitioned by commit version; re-storing a version
     replaces it (dynamic partition overwrite)."""
-    (changes.repartition("_commit_version").write.partitionBy("_commit_version")
-     .mode("overwrite" if mode == "replace" else mode)
+    (changes.hint("rebalance", "_commit_version").write.partitionBy("_commit_version")
+     .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
@@ -58,7 +58,7 @@ def load_silver(spark: SparkSession, change_path: str, silver_root: str,
     to silver; no change rows means no write and no advance."""
     state = store.get(SILVER_TRIPLE, default)
     changes = read_change_range(spark, change_path, state, limit).cache()
-    newest = changes.agg(F.max("_commit_timestamp")).first()[0]
+    newest = latest_instant(changes, "_commit_timestamp")
     if newest is None:
         return {"applied": 0}
     table = VersionedTable(spark, silver_root)

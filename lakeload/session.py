@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Time zone of the Danish data sources (local days, local wall times).
 LOCAL_ZONE = "Europe/Copenhagen"
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -24,15 +27,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that need intermediate tables or streaming checkpoints write below
     it, so every executor sees the same files and a lost executor loses no
-    state.  When it is unset, the catalog's warehouse folder (which managed
-    tables already require to be shared) holds the work tables instead.
+    state.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        found = f"{warehouse.rstrip('/')}/_lakeload_work"
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return found.rstrip("/")
 
 
@@ -41,6 +42,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lakeload-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def latest_instant(df: DataFrame, column: str) -> dt.datetime | None:
+    """The greatest timestamp of a column as an aware UTC time, whatever the
+    time zones of the session and of this machine are."""
+    micros = df.agg(F.max(F.unix_micros(column))).first()[0]
+    return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm

@@ -31,7 +31,7 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Se
     keys = list(keys)
     cols = batch.columns
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*cols)
+        stored = spark.read.schema(batch.schema).parquet(path).select(*cols)
         touched = batch.select(partition_col).distinct()
         # The touched values are few; adaptive execution broadcasts them and
         # dynamic partition pruning limits the scan to those partitions.
@@ -42,7 +42,7 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Se
             merged = anti_join_null_safe(old, batch.select(*keys), keys).unionByName(batch)
     else:
         merged = latest_per_key(batch, keys, order=list(order), tiebreak=[]) if order else batch
-        merged.repartition(partition_col).write.partitionBy(partition_col).parquet(path)
+        merged.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(path)
         return
     _swap_partitions(spark, merged, path, partition_col)
 
@@ -58,14 +58,14 @@ def replace_groups(spark: SparkSession, path: str, batch: DataFrame, groups: Seq
     exists = path_exists(spark, path)
     if exists:
         touched = batch.select(partition_col).distinct()
-        old = spark.read.parquet(path).select(*cols).join(touched, partition_col, "left_semi")
+        old = spark.read.schema(batch.schema).parquet(path).select(*cols).join(touched, partition_col, "left_semi")
         both = old.select(*cols).unionByName(batch)
     w = Window.partitionBy(*groups)
     newest = (both.withColumn("__max", F.max(version_col).over(w))
               .where(F.col(version_col) == F.col("__max")).drop("__max")
               .dropDuplicates([*groups, *row_keys]))
     if not exists:
-        newest.repartition(partition_col).write.partitionBy(partition_col).parquet(path)
+        newest.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(path)
         return
     _swap_partitions(spark, newest, path, partition_col)
 
@@ -75,7 +75,7 @@ def _swap_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_
     (a plan may not overwrite the files it reads)."""
     cols = rows.columns
     staged = f"{new_work_dir(spark, 'upsert-stage')}/rows"
-    rows.repartition(partition_col).write.partitionBy(partition_col).parquet(staged)
-    (spark.read.parquet(staged).select(*cols).repartition(partition_col).write
+    rows.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(staged)
+    (spark.read.schema(rows.schema).parquet(staged).select(*cols).hint("rebalance", partition_col).write
      .partitionBy(partition_col).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(path))

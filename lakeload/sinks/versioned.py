@@ -9,6 +9,7 @@ version; a crash before the log append leaves the previous version current.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,21 +36,23 @@ class VersionedTable:
                 pass
         return self.spark.createDataFrame([], _LOG_SCHEMA)
 
+    def _current(self) -> tuple[int, str | None]:
+        last = self._log().agg(F.max(F.struct("version", "location"))).first()[0]
+        return (last["version"], last["location"]) if last else (0, None)
+
     def current_version(self) -> int:
-        row = self._log().agg(F.max("version")).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        return self._current()[0]
 
     def read(self) -> DataFrame | None:
         """Current content, or None before the first commit."""
-        v = self.current_version()
-        if v == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v{v:06d}")
+        location = self._current()[1]
+        return None if location is None else self.spark.read.parquet(location)
 
     def commit(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Write ``df`` as the next version and make it current."""
+        """Write ``df`` as the next version and make it current.  Every attempt
+        has a folder of its own, so one that broke off blocks no later one."""
         v = self.current_version() + 1
-        location = f"{self.root}/v{v:06d}"
+        location = f"{self.root}/v{v:06d}-{uuid.uuid4().hex[:8]}"
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)

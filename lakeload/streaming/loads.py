@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeload.operators.changes import apply_changes
+from lakeload.operators.changes import last_change_per_key
 from lakeload.functions.localtime import local_date, utc_hour
 from lakeload.plans.bank_loads import transform_landing
 from lakeload.plans.consumption_loads import hour_date
@@ -26,6 +26,9 @@ from lakeload.sources.consumption_api import BRONZE_COLUMNS, RECORD_KEY, page_re
 from lakeload.sources.landing_files import BANK_CSV_SCHEMA
 from lakeload.sources.meter_api import WINDOW_KEY, current_readings, current_responses
 
+#: Files count as new however much older they are than the newest one seen.
+ANY_AGE = "36500d"
+
 BatchFn = Callable[[DataFrame, int], None]
 
 
@@ -33,7 +36,7 @@ def run_file_stream(spark: SparkSession, source: str, schema: StructType, apply:
                     checkpoint: str, fmt: str = "parquet", max_files: int = 1) -> None:
     """Drain the files present in ``source`` through ``apply`` and stop."""
     stream = (spark.readStream.format(fmt).schema(schema)
-              .option("maxFilesPerTrigger", max_files).load(source))
+              .option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE).load(source))
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -99,15 +102,16 @@ def stream_meter_hourly(spark: SparkSession, source: str, schema: StructType,
 # ---------------------------------------------------------------- person silver
 
 def silver_changes_batch(silver_root: str, columns: list[str], keys: list[str]) -> BatchFn:
-    """Apply a batch of change rows to silver (last change per key wins,
-    deletes remove the key)."""
+    """Keep the change with the greatest commit version of each key, deletes
+    included, so that batches may arrive in any order and split."""
     def apply(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
         table = VersionedTable(spark, silver_root)
+        changes = batch.select(*columns, "_change_type", "_commit_version")
         current = table.read()
-        if current is None:
-            current = spark.createDataFrame([], batch.select(*columns).schema)
-        table.commit(apply_changes(current.select(*columns), batch, keys))
+        if current is not None:
+            changes = current.unionByName(changes)
+        table.commit(last_change_per_key(changes, keys))
     return apply
 
 
@@ -116,7 +120,8 @@ def stream_changes_to_silver(spark: SparkSession, change_path: str, schema: Stru
                              keys: list[str], max_files: int = 1) -> DataFrame:
     run_file_stream(spark, change_path, schema, silver_changes_batch(silver_root, columns, keys),
                     checkpoint, max_files=max_files)
-    return VersionedTable(spark, silver_root).read().select(*columns)
+    last = VersionedTable(spark, silver_root).read()
+    return last.where(F.col("_change_type") != "delete").select(*columns)
 
 
 # ---------------------------------------------------------------- bank landing
@@ -130,7 +135,7 @@ def stream_landing_to_bronze(spark: SparkSession, landing_base: str, landing_roo
     """
     stream = (spark.readStream.schema(BANK_CSV_SCHEMA).option("sep", ";")
               .option("header", True).option("escape", '"')
-              .option("maxFilesPerTrigger", max_files)
+              .option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE)
               .csv(f"{landing_base}/year=*/month=*/day=*/*.csv"))
     rows = stream.withColumn("file_path", F.col("_metadata.file_path"))
     rows = rows.withColumn("year", F.lit(None).cast("int")).withColumn(
