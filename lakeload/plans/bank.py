@@ -16,22 +16,26 @@ with the number of rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.lineage import arrival_date, load_timestamp, trade_year
 from lakeload.functions.parsing import (DANISH_AMOUNT, DANISH_COUNT, danish_amount,
                                         danish_count, strict_date)
 from lakeload.functions.text import hashed, key_dictionaries, nfc_trimmed, text_key
-from lakeload.operators.joins import BROADCAST_ROW_LIMIT
-from lakeload.session import new_work_dir, read_table, use_utc
+from lakeload.session import materialize, new_work_dir, read_table, use_utc
 from lakeload.sinks.tables import write_quarantine
 
 DATA_COLUMNS = ["Status", "Instrument_navn", "Opdateret_den", "Transaktionstype", "Antal",
                 "Total"]
 BRONZE_COLUMNS = [*DATA_COLUMNS, "dwh_filename", "dwh_updated_timestamp", "year"]
 LANDING_ROOT = "landing"
+#: Greatest dictionary of names that is broadcast, and the size of a hash and
+#: a row's overhead in it.
+BROADCAST_BYTES, HASHED_ROW_BYTES = 128 << 20, 150
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,15 +102,18 @@ def transaction_type_of(bronze: DataFrame) -> DataFrame:
 def transactions_of(bronze: DataFrame) -> DataFrame:
     """Every bronze row typed, with stock and type hash keys."""
     names = ["Instrument_navn", "Transaktionstype", "Status"]
-    # One scan builds all three dictionaries; each slice is then broadcast
-    # (after one size check) so the transactions are never shuffled.
-    dictionary = key_dictionaries(bronze, names).cache()
-    small = dictionary.count() <= BROADCAST_ROW_LIMIT
+    # One scan builds all three dictionaries.  Each is broadcast if its own
+    # size allows, so the transactions are not shuffled on a handful of types.
+    dictionary = materialize(key_dictionaries(bronze, names),
+                             new_work_dir(bronze.sparkSession, "name-keys"))
+    size = F.sum(2 * F.octet_length("value") + HASHED_ROW_BYTES)
+    sizes = dict(dictionary.groupBy("column").agg(size).collect())
     out = bronze
     for column in names:
         part = dictionary.where(F.col("column") == column).select(
             F.col("value").alias(column), F.col("key").alias(f"{column}__key"),
             F.col("hash").alias(f"{column}__hash"))
+        small = sizes.get(column, 0) <= BROADCAST_BYTES
         out = out.join(F.broadcast(part) if small else part, column, "left")
     return out.select(
         F.col("Instrument_navn__hash").alias("stock_key"),
@@ -125,20 +132,18 @@ def year_type_totals_of(bronze: DataFrame) -> DataFrame:
                  F.sum(danish_amount("Total")).cast("decimal(28,2)").alias("total")))
 
 
+def _type_is(*names: str) -> Column:
+    return F.col("type_key").isin(*(hashlib.sha256(n.encode()).hexdigest() for n in names))
+
+
 def running_position_of(bronze: DataFrame) -> DataFrame:
     """Running holding per instrument over trade dates (executed buys and sells)."""
-    d = strict_date("Opdateret_den")
-    qty = F.coalesce(danish_count("Antal"), F.lit(0))
-    per_raw = (bronze.where(d.isNotNull())
-               .groupBy("Status", "Instrument_navn", "Transaktionstype", d.alias("trade_date"))
-               .agg(F.sum(qty).alias("q")))
-    typed = per_raw.select(text_key(F.col("Status")).alias("status"),
-                           text_key(F.col("Instrument_navn")).alias("name"),
-                           text_key(F.col("Transaktionstype")).alias("kind"), "trade_date", "q")
-    sign = F.when(F.col("kind") == "køb", 1).when(F.col("kind") == "salg", -1).otherwise(0)
-    used = typed.where((F.col("status") == "udført") & F.col("name").isNotNull())
-    daily = (used.groupBy(hashed(F.col("name")).alias("stock_key"), "trade_date")
-             .agg(F.sum(F.col("q") * sign).cast("bigint").alias("net_quantity")))
+    used = transactions_of(bronze).where(
+        "status = 'udført' and stock_key is not null and trade_date is not null")
+    sign = F.when(_type_is("køb"), 1).when(_type_is("salg"), -1).otherwise(0)
+    daily = (used.groupBy("stock_key", "trade_date")
+             .agg(F.sum(F.coalesce("quantity", F.lit(0)) * sign).cast("bigint")
+                  .alias("net_quantity")))
     w = (Window.partitionBy("stock_key").orderBy("trade_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.withColumn("position", F.sum("net_quantity").over(w).cast("bigint"))
@@ -147,26 +152,63 @@ def running_position_of(bronze: DataFrame) -> DataFrame:
 def monthly_costs_of(bronze: DataFrame) -> DataFrame:
     """Fees and dividend tax per instrument and trade month.
 
-    Rows are pre-aggregated per raw name, raw type and month in the JVM;
-    only those distinct combinations are normalised in Python.  Costs are
-    the Danish amounts of rows typed 'gebyr' (fee) or 'udbytteskat'
+    Costs are the Danish amounts of rows typed 'gebyr' (fee) or 'udbytteskat'
     (dividend tax) after normalisation; unreadable amounts are ignored.
     """
-    month = F.trunc(strict_date("Opdateret_den"), "month")
-    per_raw = (bronze.where(month.isNotNull())
-               .groupBy("Instrument_navn", "Transaktionstype", month.alias("month"))
-               .agg(F.sum(danish_amount("Total")).alias("amount"),
-                    F.count(F.lit(1)).alias("n")))
-    typed = per_raw.select(text_key(F.col("Instrument_navn")).alias("name"),
-                           text_key(F.col("Transaktionstype")).alias("kind"),
-                           "month", "amount", "n")
-    costs = typed.where(F.col("name").isNotNull() & F.col("kind").isin("gebyr", "udbytteskat"))
-    return (costs.groupBy(hashed(F.col("name")).alias("stock_key"), "month")
-            .agg(F.sum(F.when(F.col("kind") == "gebyr", F.col("amount")))
+    costs = transactions_of(bronze).where(
+        _type_is("gebyr", "udbytteskat") & F.col("stock_key").isNotNull()
+        & F.col("trade_date").isNotNull())
+    return (costs.groupBy("stock_key", F.trunc("trade_date", "month").alias("month"))
+            .agg(F.sum(F.when(_type_is("gebyr"), F.col("amount")))
                  .cast("decimal(28,2)").alias("fees"),
-                 F.sum(F.when(F.col("kind") == "udbytteskat", F.col("amount")))
+                 F.sum(F.when(_type_is("udbytteskat"), F.col("amount")))
                  .cast("decimal(28,2)").alias("dividend_tax"),
-                 F.sum("n").alias("n_rows")))
+                 F.count(F.lit(1)).alias("n_rows")))
+
+
+def _gains_at_average_cost(days: pd.DataFrame) -> pd.DataFrame:
+    """Follow one stock through its trade dates, buys before sales."""
+    held, cost, sales = 0, 0.0, []
+    for day in days.sort_values("trade_date").itertuples():
+        held += day.bought
+        cost += day.paid
+        if day.sold:
+            matched = min(day.sold, held)
+            own = cost * matched / held if held else 0.0
+            proceeds = day.received * matched / day.sold
+            held -= matched
+            cost = cost - own if held else 0.0
+            sales.append((day.stock_key, day.trade_date, day.sold, matched, proceeds, own,
+                          proceeds - own))
+    return pd.DataFrame(sales, columns=["stock_key", "trade_date", "sold_quantity",
+                                        "matched_quantity", "proceeds", "cost", "gain"])
+
+
+def realized_gains_of(bronze: DataFrame) -> DataFrame:
+    """Gain per instrument and sale date, at the average cost of the holding.
+
+    Only executed trades with a readable date, a positive count and a readable
+    amount are used.  What is sold beyond the holding has neither cost nor
+    proceeds.  Trades are summed per day first, so a stock reaches its task with
+    one row per trade date, however often it is traded.
+    """
+    trades = transactions_of(bronze).where(
+        F.expr("status = 'udført' and stock_key is not null and trade_date is not null "
+               "and quantity > 0 and amount is not null") & _type_is("køb", "salg"))
+
+    def total(kind: str, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(_type_is(kind), value)), F.lit(0))
+
+    worth = F.abs("amount")
+    daily = trades.groupBy("stock_key", "trade_date").agg(
+        total("køb", F.col("quantity")).alias("bought"),
+        total("køb", worth).cast("double").alias("paid"),
+        total("salg", F.col("quantity")).alias("sold"),
+        total("salg", worth).cast("double").alias("received"))
+    return daily.groupBy("stock_key").applyInPandas(
+        _gains_at_average_cost,
+        "stock_key string, trade_date date, sold_quantity bigint, matched_quantity bigint, "
+        "proceeds double, cost double, gain double")
 
 
 # ---------------------------------------------------------------- landing audits
@@ -283,3 +325,8 @@ def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and files per landing day."""
     return batch_counts_of(_landing(spark, tables_dir))
+
+
+def realized_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Realized gain per instrument and sale date, at average cost."""
+    return realized_gains_of(bronze_rows(_landing(spark, tables_dir)))

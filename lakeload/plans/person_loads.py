@@ -10,11 +10,13 @@ advances its checkpoint to the greatest commit time it read.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.operators.changes import apply_changes
+from lakeload.functions.parsing import strict_date, strict_iso_date
+from lakeload.operators.changes import CHANGE_COLUMNS, apply_changes
 from lakeload.plans.persons import COLUMNS, KEY, _records, change_feed_of
 from lakeload.session import latest_instant, new_work_dir
 from lakeload.sinks.checkpoint_store import CheckpointStore
@@ -22,6 +24,7 @@ from lakeload.sinks.tables import compact_to_parquet
 from lakeload.sinks.versioned import VersionedTable
 from lakeload.sources.landing_files import read_json_lines
 
+Transform = Callable[[DataFrame], DataFrame]
 SILVER_TRIPLE = ("person", "person", "silver")
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 CHANGE_SCHEMA = ("id bigint, firstName string, middleName string, lastName string, "
@@ -53,21 +56,48 @@ def read_change_range(spark: SparkSession, path: str, start: dt.datetime,
 
 def load_silver(spark: SparkSession, change_path: str, silver_root: str,
                 store: CheckpointStore, limit: dt.datetime | None = None,
-                default: dt.datetime = EPOCH) -> dict:
+                default: dt.datetime = EPOCH, *, full_load: bool = False,
+                transforms: Sequence[Transform] = ()) -> dict:
     """Apply the changes committed after the checkpoint (through ``limit``)
-    to silver; no change rows means no write and no advance."""
-    state = store.get(SILVER_TRIPLE, default)
-    changes = read_change_range(spark, change_path, state, limit).cache()
-    newest = latest_instant(changes, "_commit_timestamp")
+    to silver; no change rows means no write and no advance.
+
+    A ``full_load`` ignores the checkpoint, reads all changes after ``default``
+    and replaces the whole table.  ``transforms`` are applied to the change rows
+    in order; they may add, rename and drop columns other than the key.
+    """
+    state = default if full_load else store.get(SILVER_TRIPLE, default)
+    read = read_change_range(spark, change_path, state, limit)
+    newest, applied = latest_instant(read, "_commit_timestamp"), read.count()
     if newest is None:
         return {"applied": 0}
+    changes = read
+    for step in transforms:
+        changes = step(changes)
+    columns = [c for c in changes.columns if c not in CHANGE_COLUMNS]
     table = VersionedTable(spark, silver_root)
-    current = table.read()
+    current = None if full_load else table.read()
     if current is None:
-        current = spark.createDataFrame([], changes.select(*COLUMNS).schema)
-    table.commit(apply_changes(current.select(*COLUMNS), changes, KEY))
+        current = spark.createDataFrame([], changes.select(*columns).schema)
+    table.commit(apply_changes(current.select(*columns), changes, KEY))
     store.set(SILVER_TRIPLE, newest)
-    return {"applied": changes.count(), "through": newest}
+    return {"applied": applied, "through": newest}
+
+
+def trim_names(persons: DataFrame) -> DataFrame:
+    """Names without spaces around them; null when nothing is left."""
+    return persons.withColumns({c: F.nullif(F.trim(c), F.lit(""))
+                                for c in ("firstName", "middleName", "lastName")})
+
+
+def upper_gender(persons: DataFrame) -> DataFrame:
+    return persons.withColumn("gender", F.upper("gender"))
+
+
+def typed_birth_date(persons: DataFrame) -> DataFrame:
+    """``birth_date`` in place of ``birthDate``, read from either of its formats."""
+    return (persons.withColumn("birthDate", F.coalesce(strict_iso_date("birthDate"),
+                                                       strict_date("birthDate")))
+            .withColumnRenamed("birthDate", "birth_date"))
 
 
 def json_to_parquet(spark: SparkSession, source: str, target: str, n_files: int = 1) -> DataFrame:
@@ -104,3 +134,14 @@ def changes_to_silver(spark: SparkSession, tables_dir: str,
     load_silver(spark, path, f"{work}/silver", store)
     silver = VersionedTable(spark, f"{work}/silver").read()
     return silver.select(*COLUMNS)
+
+
+def silver_full_reload(spark: SparkSession, tables_dir: str,
+                       start: dt.datetime = dt.datetime(2023, 12, 1, tzinfo=dt.timezone.utc)
+                       ) -> DataFrame:
+    """Silver persons rebuilt from all changes after ``start``, cleaned and typed."""
+    work, path = _stored_feed(spark, tables_dir)
+    load_silver(spark, path, f"{work}/silver", CheckpointStore(spark, f"{work}/checkpoints"),
+                default=start, full_load=True,
+                transforms=[trim_names, upper_gender, typed_birth_date])
+    return VersionedTable(spark, f"{work}/silver").read()

@@ -10,8 +10,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["bank_txn_landing", "consumption_pages", "meter_series", "metering_points",
-          "person_records", "load_checkpoints", "industry_codes"]
+TABLES = ["bank_txn_landing", "consumption_pages", "consumption_history", "meter_series",
+          "metering_points", "person_records", "load_checkpoints", "industry_codes"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -28,7 +28,10 @@ def test_landing_scan_prunes_days(spark, scratch):
             f.write(f"Udført;Aktie A;{day}-01-2024;Køb;1;-1,00\n")
     df = read_csv_partitions(spark, scratch, BANK_CSV_SCHEMA)
     batch = df.where(arrival_date() > F.lit(dt.date(2024, 1, 1)))
+    # long filters are otherwise cut off in the plan's text
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = _plan(batch)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "day" in filters and "month" in filters
     assert [r.day for r in batch.collect()] == [2]
