@@ -38,13 +38,21 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.5, r"\bip\b|address|host|server", "[0-9]"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", 0.6, "card|visa|payment", "[0-9]"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.6, "phone|call|tel|mobile|fax", r"\+[0-9]"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", 0.6, "iban|account|bank",
+    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11}", 0.6, "iban|account|bank",
          "[A-Z]{2}[0-9]{2}"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3,
          r"\bssn\b|social security", "[0-9]-[0-9]"),
 ]
 BASE_KINDS = [kind.name for kind in KINDS[:4]]
 
+#: Countries by the length of their account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
 #: A number from 0 to 255, with any leading zeros.
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
@@ -72,8 +80,36 @@ def _confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(text: Column, kind: Kind) -> Column:
-    """The confirmed matches of one kind with their places in characters."""
+def _account_numbers(text: Column, kind: Kind) -> Column:
+    """The confirmed account numbers with their places in characters.
+
+    Words and numbers that follow can look like more of the account number, so
+    the country decides on its length.  For other countries every end of a word
+    is tried, the last one first.
+    """
+    listed = "|".join(" ".join(IBAN_COUNTRIES.values()).split())
+    ends = []
+    for length in range(34, 14, -1):
+        own = [*IBAN_COUNTRIES.get(length, "").split(), f"(?!{listed})[A-Z]{{2}}"]
+        ends.append(rf"^(?:{'|'.join(own)})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}\b")
+    # Every part but the first begins where an account number may begin.
+    parts = F.split(text, f"(?={kind.pattern})", -1)
+    starts = F.aggregate(parts, F.array(F.lit(0)), lambda all_, part: F.array_append(
+        all_, F.element_at(all_, -1) + F.length(part)))
+
+    def longest(start: Column) -> Column:
+        near = F.substring(text, start + 1, F.lit(70))
+        values = F.filter(F.array(*(F.regexp_extract(near, end, 0) for end in ends)),
+                          lambda v: (v != "") & _confirmed(kind.name, v))
+        return F.transform(F.slice(values, 1, 1), lambda v: F.struct(
+            F.lit(kind.name).alias("kind"), start.alias("start"),
+            (start + F.length(v)).alias("end"), v.alias("value")))
+
+    return F.flatten(F.transform(F.slice(starts, F.lit(1), F.size(parts)), longest))
+
+
+def _matches(text: Column, kind: Kind) -> Column:
+    """The confirmed matches of one pattern with their places in characters."""
     found = F.regexp_extract_all(text, F.lit(f"({kind.pattern})"), F.lit(1))
     widths = F.zip_with(F.split(text, kind.pattern, -1), found, lambda gap, match:
                         F.length(gap) + F.coalesce(F.length(match), F.lit(0)))
@@ -84,7 +120,12 @@ def _spans(text: Column, kind: Kind) -> Column:
             F.lit(kind.name).alias("kind"),
             (m["end"] - F.length(m["value"])).alias("start"), m["end"].alias("end"),
             m["value"].alias("value")))
-    confirmed = F.filter(placed, lambda m: _confirmed(kind.name, m["value"]))
+    return F.filter(placed, lambda m: _confirmed(kind.name, m["value"]))
+
+
+def _spans(text: Column, kind: Kind) -> Column:
+    """The confirmed matches of one kind that score enough."""
+    confirmed = (_account_numbers if kind.name == "iban" else _matches)(text, kind)
 
     def scored(m: Column) -> Column:
         first = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))

@@ -172,6 +172,23 @@ def test_personal_data_spans_and_redaction(spark, docs, none):
     assert personal_data.redact_personal_data(none).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Public example numbers in made-up sentences; ZZ is no country.
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    check = next(k for k in range(2, 99) if int(f"123456789013535{k:02}") % 97 == 1)
+    free = f"ZZ{check:02}12345678901"
+    rows = [(f"{german} Please pay", [german]),
+            (f"é😀 {german} 2024 EUR {british} NOW", [german, british]),
+            (f"{german[:4]} {german} A", [german]), (f"{german}X and {german[:-1]}1 A", []),
+            (f"To {free} Now", [free]), (f"{british}, {german}", [british, german])]
+    table = spark.createDataFrame([(t,) for t, _ in rows], "text string")
+    found = table.select("text", personal_data.personal_data(F.col("text")).alias("s")).collect()
+    assert [[r["text"][s["start"]:s["end"]] for s in r["s"] if s["kind"] == "iban"]
+            for r in found] == [wanted for _, wanted in rows]
+    clean = personal_data.redact_personal_data(table).first()["text"]
+    assert clean == "[IBAN] Please pay"
+
+
 def test_sketches_recover_exact_differences(spark):
     rows = []
     for k, (shared, left, right) in enumerate([(0, 0, 0), (5, 0, 0), (30, 2, 3), (3, 40, 60),
