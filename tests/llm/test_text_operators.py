@@ -138,6 +138,25 @@ def test_repeated_passages_go_and_first_ones_stay(docs, none):
     assert substring_dedup.remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_passages_go_up_to_their_true_ends(spark):
+    short = [words(2000 + k, 52) for k in range(40)]
+    rows = [(k, f"{words(3000 + k, 60)} <{p}> {words(4000 + k, 60)}") for k, p in enumerate(short)]
+    rows += [(100 + k, f"{words(5000 + k, 60)} ({p}) {words(6000 + k, 60)}")
+             for k, p in enumerate(short)]
+    # Chunks of one repeated letter are all cut by length, so they begin anywhere.
+    rows += [(200, "é" * 900 + words(7000, 60)), (201, words(7001, 30) + "é" * 900),
+             (202, f"{words(7002, 30)} [{PASSAGE}] {words(7003, 9)} ({PASSAGE})")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    text = {r["doc_id"]: r["text"]
+            for r in substring_dedup.remove_repeated_passages(table).collect()}
+    for k in range(40):
+        assert text[k] == rows[k][1]
+        assert text[100 + k] == f"{words(5000 + k, 60)} () {words(6000 + k, 60)}"
+    assert text[200].lstrip("é") == words(7000, 60) and text[200].startswith("é" * 100)
+    assert text[201].rstrip("é") == words(7001, 30)
+    assert text[202] == f"{words(7002, 30)} [{PASSAGE}] {words(7003, 9)} ()"
+
+
 def test_toxicity_learns_a_word_and_keeps_columns(spark, docs, none):
     # Made-up texts: the word "zzbad" alone decides the label.
     rows = [(k, words(k, 40) + (" zzbad!" if k % 3 == 0 else ""), int(k % 3 == 0))
