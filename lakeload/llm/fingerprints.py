@@ -1,7 +1,8 @@
 """Document fingerprints that subtract: invertible Bloom lookup sketches.
 
 A text's distinct paragraphs (lines) are hashed into the cells of a small
-sketch, three cells each.  Subtracting the sketches of two texts cancels what
+sketch, three cells each.  So are some of its pairs of neighbouring words, which
+show how much two versions of a long paragraph share.  Subtracting the sketches of two texts cancels what
 they share; cells that then hold a single digest give it away, and taking it
 out of its other cells frees the next one, until all differing digests are
 recovered.  If that gets stuck, larger sketches of both texts are tried.
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 #: then those tried on failure.
 PART_CELLS = (8, 32, 128, 512, 2048)
 _PARTS = 3
+#: Up to so many words, all pairs of neighbouring words count; for each doubling
+#: every other one is left out.
+PAIR_WORDS = 32
 #: Rounds of peeling; stuck sketches stay stuck, full ones need fewer.
 _ROUNDS = 12
 _CELL = "struct<n:int,key:bigint,check:bigint>"
@@ -25,9 +29,35 @@ _CELL = "struct<n:int,key:bigint,check:bigint>"
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit hashes of the lines of a text that hold more than white
-    space; a null or empty text has none."""
+    space, and of some pairs of words within lines; a null or empty text has none.
+
+    The hash of a pair decides whether it counts, so two versions keep the same
+    ones, and of versions of different length the longer one keeps some of those
+    of the shorter.  Scripts without spaces are cut after every character, other
+    long words after every character that is no letter.
+    """
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: F.length(F.trim(p)) > 0)
-    return F.array_distinct(F.transform(lines, lambda p: F.xxhash64(p)))
+
+    def pairs(line: Column) -> Column:
+        words = F.filter(F.split(line, r"\s+|(?<=[\x{2E80}-\x{D7FF}])|(?<=\S{12}[^\p{L}\s])"),
+                         lambda w: w != "")
+        rest = F.greatest(F.size(words) - 1, F.lit(0))
+        # With two words or fewer, the line itself says as much.
+        return F.when(F.size(words) > 2, F.zip_with(
+            F.slice(words, F.lit(1), rest), F.slice(words, F.lit(2), rest),
+            lambda a, b: F.xxhash64(a, b))).otherwise(F.lit([]).cast("array<bigint>"))
+
+    def thinned(found: Column) -> Column:
+        doublings = F.ceil(F.log2(F.greatest(F.size(found), F.lit(PAIR_WORDS)) / PAIR_WORDS))
+        every = F.pow(F.lit(2.0), doublings).cast("bigint")
+        return F.element_at(F.transform(F.array(every), lambda n: F.filter(
+            found, lambda pair: pair.bitwiseAND(n - 1) == 0)), 1)
+
+    whole = F.transform(lines, lambda p: F.xxhash64(p))
+    # The array around them keeps the pairs from being computed twice.
+    some = F.element_at(F.transform(F.array(F.array_distinct(F.flatten(
+        F.transform(lines, pairs)))), thinned), 1)
+    return F.array_distinct(F.concat(whole, some))
 
 
 def _placed(digest: Column, n: Column, size: int) -> Column:
@@ -88,10 +118,21 @@ def difference(a: Column, b: Column, size: int = PART_CELLS[0]) -> Column:
 
 def differing_digests(a: Column, b: Column) -> Column:
     """Recover the digests that only one of two digest arrays holds, from ever
-    larger sketches; texts that differ in more lines than the largest can hold
-    are compared directly."""
-    tries = [difference(sketch(a, size), sketch(b, size), size) for size in PART_CELLS]
-    return F.coalesce(*tries, F.array_union(F.array_except(a, b), F.array_except(b, a)))
+    larger sketches; texts that differ in more digests than the largest can hold
+    are compared directly.
+
+    What both hold cancels out, so it is not put into the sketches at all, and
+    those with fewer cells than differing digests are left out.
+    """
+    def recovered(only: Column) -> Column:
+        mine, other = only["a"], only["b"]
+        count = F.size(mine) + F.size(other)
+        tries = [F.when(count <= _PARTS * size, difference(
+            sketch(mine, size), sketch(other, size), size)) for size in PART_CELLS]
+        return F.coalesce(*tries, F.concat(mine, other))
+
+    only = F.struct(F.array_except(a, b).alias("a"), F.array_except(b, a).alias("b"))
+    return F.element_at(F.transform(F.array(only), recovered), 1)
 
 
 def likeness(a: Column, b: Column, differing: Column) -> Column:

@@ -227,6 +227,23 @@ def test_sketches_recover_exact_differences(spark):
         assert row["same"] == (row["n"] == 0)
 
 
+def test_texts_of_one_line_show_partial_edits(spark):
+    rows = []
+    for k, n in enumerate([8, 20, 100, 1000, 5000]):
+        text = words(k, n)
+        half = len(text) // 2
+        rows.append((text, text[:half] + words(k + 50, n)[:half], words(k + 90, n)))
+    rows.append(("日本語の文章はここから始まりますが空白はない", "日本語の文章はここから違う内容になりました", "全然別物"))
+    table = spark.createDataFrame(rows, "text string, edited string, other string")
+    digests = table.select(*(fingerprints.paragraph_digests(F.col(c)).alias(c)
+                             for c in table.columns))
+    likeness = digests.select(*(fingerprints.likeness(
+        F.col("text"), F.col(c), fingerprints.differing_digests(F.col("text"), F.col(c))).alias(c)
+        for c in ("edited", "other"))).collect()
+    for row in likeness:
+        assert 0.2 < row["edited"] < 0.8 and row["other"] < 0.1
+
+
 def test_search_matches_brute_force_with_ties(spark):
     draw = np.random.Generator(np.random.PCG64(3))
     table = {int(i): draw.integers(-9, 10, 6).tolist() for i in draw.permutation(300)}
