@@ -12,6 +12,7 @@ of blocks contributes at most k rows per query.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +31,15 @@ TOP = 10
 
 def quantised(vector: Column, scale: int = SCALE) -> Column:
     """floor(scale * x) of every component, or null where one is null or not
-    finite; an empty vector is null, too."""
+    finite; an empty vector is null, too.  It is an error if one of the others
+    does not fit 64 bits."""
     wide = F.transform(vector, lambda x: x.cast("double"))
     usable = (F.size(wide) > 0) & F.forall(
-        wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float(1 << 40)))
-    return F.when(usable, F.transform(wide, lambda x: F.floor(x * scale).cast("bigint")))
+        wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(usable, F.transform(wide, lambda x: F.when(
+        F.abs(x * scale) < float(1 << 63), F.floor(x * scale).cast("bigint")).otherwise(
+            F.raise_error(F.concat(F.lit("vector component too large for 64-bit scores: "),
+                                   x.cast("string"))).cast("bigint"))))
 
 
 def _bitmap(bits: np.ndarray) -> np.ndarray:
@@ -50,7 +55,8 @@ class SlicedIndex:
     def __init__(self, ids: np.ndarray, rows: np.ndarray) -> None:
         self.ids = ids
         self.least = rows.min(axis=0)
-        above = (rows - self.least).T
+        # Differences of 64-bit numbers fit 64 bits without a sign.
+        above = (rows.astype(np.uint64) - self.least.astype(np.uint64)).T
         self.bits = max(1, int(above.max()).bit_length())
         self.slices = np.stack([_bitmap((above >> b & 1).astype(bool)) for b in range(self.bits)], 1)
         self.all = _bitmap(np.ones(len(ids), dtype=bool))
@@ -58,7 +64,7 @@ class SlicedIndex:
     def score_slices(self, query: np.ndarray) -> tuple[list[np.ndarray], int]:
         """The scores' slices, least significant first, and what to add to them.
         A negative factor counts the complement of its component upwards."""
-        size = np.abs(query)
+        size = np.abs(query).astype(np.uint64)
         full = (1 << self.bits) - 1
         total: list[np.ndarray] = []
         for bit in reversed(range(int(size.max(initial=0)).bit_length())):
@@ -84,7 +90,9 @@ class SlicedIndex:
                             carry = None
                 if carry is not None and carry.any():
                     total.append(carry)
-        least = int(query @ self.least) - full * int(size[query < 0].sum())
+        # Python's integers, as these sums can be wider than the scores.
+        least = sum(map(operator.mul, query.tolist(), self.least.tolist()))
+        least -= full * sum(size[query < 0].tolist())
         return total, least
 
     def top(self, query: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,11 +113,13 @@ class SlicedIndex:
         better = np.flatnonzero(np.unpackbits(sure.view(np.uint8), bitorder="little"))
         equal = np.flatnonzero(np.unpackbits(tied.view(np.uint8), bitorder="little"))
         best = np.concatenate([better, equal[:k - len(better)]])
-        scores = np.full(len(best), least, dtype=np.int64)
+        scores = [least] * len(best)
         for bit, bits in enumerate(slices):
-            scores += (bits[best >> 6] >> (best & 63).astype(np.uint64) & np.uint64(1)).astype(
-                np.int64) << bit
-        return self.ids[best], scores
+            own = bits[best >> 6] >> (best & 63).astype(np.uint64) & np.uint64(1)
+            scores = [score + (one << bit) for score, one in zip(scores, own.tolist())]
+        if any(not -1 << 63 <= score < 1 << 63 for score in scores):
+            raise OverflowError(f"scores of query {without} do not fit 64 bits")
+        return self.ids[best], np.array(scores, dtype=np.int64)
 
 
 def top_by_product(vectors: DataFrame, queries: DataFrame, k: int = TOP, *,

@@ -263,6 +263,21 @@ def test_search_matches_brute_force_with_ties(spark):
         [1536, -1], None, None, None, None]
 
 
+def test_search_keeps_large_components_or_says_so(spark):
+    raw = spark.createDataFrame([([2.0 ** 41, 1.0],), ([float("inf"), 1e300],)], "v array<double>")
+    assert [r[0] for r in raw.select(exact_search.quantised(F.col("v"))).collect()] == [
+        [2 ** 51, 1024], None]
+    with pytest.raises(Exception, match="too large"):
+        spark.createDataFrame([([1e300],)], "v array<double>").select(
+            exact_search.quantised(F.col("v"))).collect()
+    ids = np.arange(3)
+    rows = np.array([[2 ** 62, -5], [-2 ** 63, 7], [2 ** 51, 1]])
+    found, scores = exact_search.SlicedIndex(ids, rows).top(np.array([1, -3]), 2, 1)
+    assert found.tolist() == [0, 2] and sorted(scores.tolist()) == [2 ** 51 - 3, 2 ** 62 + 15]
+    with pytest.raises(OverflowError, match="64 bits"):
+        exact_search.SlicedIndex(ids, rows).top(np.array([4, 0]), 1, 1)
+
+
 def test_pieces_score_best_and_decode(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = pieces.PieceModel(path)
