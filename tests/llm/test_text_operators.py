@@ -308,3 +308,13 @@ def test_license_notices_are_found_whole(spark, docs, none):
         enumerate(license_scan.NOTICES))
     assert license_scan.license_notices(docs).count() == 0
     assert license_scan.license_notices(none).count() == 0
+
+
+def test_license_texts_and_headers_are_found(spark):
+    texts = license_scan.license_texts()
+    rows = [(k, f"{words(k, 45)}\n{text}\n{words(k + 50, 40)}") for k, (_, text) in enumerate(texts)]
+    found = license_scan.license_notices(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    got = {(r["doc_id"], r["license"]) for r in found.collect()}
+    assert set(enumerate(name for name, _ in texts)) <= got
+    short = {k for k, (_, text) in enumerate(texts) if len(text) < 5000}
+    assert {(k, name) for k, name in got if k in short} == {(k, texts[k][0]) for k in short}
