@@ -115,9 +115,9 @@ def _blocks(text: bytes, longest: int) -> Iterator[tuple[int, bytes]]:
     """Parts of a text cut between words.  Each starts with the last few words of
     the one before, so that every run of words is whole in one of them; the
     number says how many of its words the earlier part had."""
-    at = again = 0
+    at = again = end = 0
     while at < len(text):
-        end = at + BLOCK_BYTES
+        end += BLOCK_BYTES
         while end < len(text) and not _APART[text[end]]:
             end += 1
         yield again, text[at:end]
@@ -167,6 +167,7 @@ def fingerprints(words: Words, n: int, bits: int = 64) -> tuple[np.ndarray, np.n
     run = (total[n:n + count] - total[:count]) * down[:count]
     total, down = _sums(words.check, _WORD_POWERS_32)
     check = (total[n:n + count] - total[:count]) * down[:count]
+    check ^= words.lang[:count].astype(np.uint32)
     whole = words.piece[max(n, 1) - 1:][:count] == words.piece[:count]
     run = mix((run ^ words.lang[:count]) + np.uint64(n))
     return run >> np.uint64(64 - bits) << np.uint64(64 - bits), check, whole
@@ -226,14 +227,14 @@ def frequent_runs(texts: DataFrame, n: int, least: int, frequent: BitTable | Non
                     whole &= part[:-1][:len(whole)] & part[1:][:len(whole)]
                 at = np.flatnonzero(whole)
                 at = at[np.argsort(run[at])]
-                run, check, owner = run[at], check[at], owners[row[at]]
+                run, check, owner = run[at], check[at].view(np.int32), owners[row[at]]
                 first = np.flatnonzero(np.append(True, run[1:] != run[:-1])[:len(run)])
                 if len(first):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(run[first].view(np.int64)),
                          pa.array(np.diff(np.append(first, len(run)))),
-                         pa.array(np.minimum.reduceat(check, first).view(np.int32)),
-                         pa.array(np.maximum.reduceat(check, first).view(np.int32)),
+                         pa.array(np.minimum.reduceat(check, first)),
+                         pa.array(np.maximum.reduceat(check, first)),
                          pa.array(np.minimum.reduceat(owner, first))],
                         ["run", "n", "low", "high", "owner"])
 
@@ -275,7 +276,9 @@ def _read_phrases(texts: DataFrame, runs: DataFrame, longest: int, bits: int) ->
                         mine = wanted[row[a]]
                         near = np.minimum(np.searchsorted(mine, own), len(mine) - 1)
                         at = np.flatnonzero((mine[near] == own) & whole[a:b])
-                        at = a + at[np.unique(own[at], return_index=True)[1]]
+                        # Rare runs were not counted and may share a fingerprint here.
+                        both = mix(own[at]) ^ check[a:b][at].astype(np.uint64)
+                        at = a + at[np.unique(both, return_index=True)[1]]
                         out += [(run[k], check[k], n, langs[row[a]], _spelled(words, data, k, n))
                                 for k in at.tolist()]
                 run, check, size, lang, phrase = zip(*out) if out else [[]] * 5
