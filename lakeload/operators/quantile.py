@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeload.session import materialize, new_work_dir
+
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str,
                  out: str = "median") -> DataFrame:
@@ -26,8 +28,10 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
     counted = (df.where(F.col(value).isNotNull())
                .groupBy(*keys, F.col(value).alias("__v"))
                .agg(F.count(F.lit(1)).alias("__c")))
-    ranged = (counted.repartitionByRange(*keys, "__v")
-              .withColumn("__pid", F.spark_partition_id()))
+    # Stored, so that ranks and offsets see the same range borders.
+    ranged = materialize(counted.repartitionByRange(*keys, "__v")
+                         .withColumn("__pid", F.spark_partition_id()),
+                         new_work_dir(df.sparkSession, "median"))
     inside = (Window.partitionBy("__pid", *keys).orderBy("__v")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("__run", F.sum("__c").over(inside))

@@ -6,6 +6,8 @@ per (meter, window), and rewrites only the partitions it touches: a window's
 stored readings are replaced when the run holds a newer response for it.
 The new partition content is staged first and then swapped in with dynamic
 partition overwrite, because a plan may not overwrite the files it reads.
+A window whose latest response is empty keeps one row without a reading, so
+that its day is rewritten too and no older response comes back later.
 """
 
 from __future__ import annotations
@@ -52,8 +54,11 @@ def load_meter_readings(spark: SparkSession, series: DataFrame, bronze_path: str
         return {"windows": 0}
     responses = current_responses(batch).withColumn("window_date", lt.local_date("window_start"))
     windows = responses.select(*WINDOW_KEY, "window_date", F.col("fetched_at").alias("new_at"))
-    readings = (current_readings(batch)
+    readings = (current_readings(batch).withColumn("has_reading", F.lit(True))
                 .withColumn("window_date", lt.local_date("window_start")))
+    emptied = (windows.join(readings.select(*WINDOW_KEY).distinct(), WINDOW_KEY, "left_anti")
+               .withColumnRenamed("new_at", "fetched_at").withColumn("has_reading", F.lit(False)))
+    readings = readings.unionByName(emptied, allowMissingColumns=True)
     existing = _stored(spark, bronze_path)
     if existing is None:
         new_content = readings
@@ -66,21 +71,27 @@ def load_meter_readings(spark: SparkSession, series: DataFrame, bronze_path: str
                    .select(*WINDOW_KEY))
         new_content = (old.join(winners, WINDOW_KEY, "left_anti")
                        .unionByName(readings.join(winners, WINDOW_KEY, "left_semi")))
-    cols = [*READING_COLUMNS, "window_start", "window_date"]
+    cols = [*READING_COLUMNS, "window_start", "has_reading", "window_date"]
     if existing is None:
         # Nothing is read from the target, so it can be written directly.
         (new_content.select(*cols).hint("rebalance", "window_date").write
          .partitionBy("window_date").parquet(bronze_path))
     else:
         staged = f"{new_work_dir(spark, 'meter-stage')}/readings"
-        new_content.select(*cols).write.partitionBy("window_date").parquet(staged)
-        (spark.read.parquet(staged).select(*cols).hint("rebalance", "window_date").write
+        (new_content.select(*cols).hint("rebalance", "window_date").write
+         .partitionBy("window_date").parquet(staged))
+        (spark.read.schema(new_content.schema).parquet(staged).select(*cols).hint("rebalance", "window_date").write
          .partitionBy("window_date").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(bronze_path))
     store.set(BRONZE_TRIPLE, newest)
     return {"through": newest}
 
 
+def read_meter_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The stored readings."""
+    return spark.read.parquet(bronze_path).where("has_reading").select(*READING_COLUMNS)
+
+
 def land_meter_windows(spark: SparkSession, series: DataFrame, landing_path: str,
                        store: CheckpointStore, start: dt.date, limit: dt.date) -> DataFrame:
     """Land each meter's latest response for every whole day window from the
@@ -135,7 +146,7 @@ def readings_to_bronze(spark: SparkSession, tables_dir: str,
     series = _series(spark, tables_dir)
     load_meter_readings(spark, series, f"{work}/bronze", store, limit=split)
     load_meter_readings(spark, series, f"{work}/bronze", store)
-    return spark.read.parquet(f"{work}/bronze").select(*READING_COLUMNS)
+    return read_meter_bronze(spark, f"{work}/bronze")
 
 
 def timeseries_to_landing(spark: SparkSession, tables_dir: str,

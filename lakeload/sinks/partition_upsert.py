@@ -32,10 +32,7 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Se
     cols = batch.columns
     if path_exists(spark, path):
         stored = spark.read.schema(batch.schema).parquet(path).select(*cols)
-        touched = batch.select(partition_col).distinct()
-        # The touched values are few; adaptive execution broadcasts them and
-        # dynamic partition pruning limits the scan to those partitions.
-        old = stored.join(touched, partition_col, "left_semi").select(*cols)
+        old = _touched_rows(stored, batch, partition_col).select(*cols)
         if order:
             merged = latest_per_key(old.unionByName(batch), keys, order=list(order), tiebreak=[])
         else:
@@ -57,9 +54,8 @@ def replace_groups(spark: SparkSession, path: str, batch: DataFrame, groups: Seq
     both = batch
     exists = path_exists(spark, path)
     if exists:
-        touched = batch.select(partition_col).distinct()
-        old = spark.read.schema(batch.schema).parquet(path).select(*cols).join(touched, partition_col, "left_semi")
-        both = old.select(*cols).unionByName(batch)
+        stored = spark.read.schema(batch.schema).parquet(path).select(*cols)
+        both = _touched_rows(stored, batch, partition_col).select(*cols).unionByName(batch)
     w = Window.partitionBy(*groups)
     newest = (both.withColumn("__max", F.max(version_col).over(w))
               .where(F.col(version_col) == F.col("__max")).drop("__max")
@@ -70,6 +66,20 @@ def replace_groups(spark: SparkSession, path: str, batch: DataFrame, groups: Seq
     _swap_partitions(spark, newest, path, partition_col)
 
 
+def _touched_rows(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
+    """Stored rows of the partitions that the batch will overwrite.
+
+    The touched values are few; adaptive execution broadcasts them and dynamic
+    partition pruning limits the scan to those partitions.  Rows without a
+    partition value have a partition of their own, which equality never finds.
+    """
+    touched = batch.select(partition_col).distinct()
+    rows = stored.join(touched, partition_col, "left_semi")
+    if touched.where(F.col(partition_col).isNull()).isEmpty():
+        return rows
+    return rows.unionByName(stored.where(F.col(partition_col).isNull()))
+
+
 def _swap_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str) -> None:
     """Stage ``rows`` in a fresh folder, then overwrite just their partitions
     (a plan may not overwrite the files it reads)."""

@@ -13,13 +13,15 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
-Fetch = Callable[[dict], tuple[int, "str | None"]]
+Fetch = Callable[[dict], tuple]
 RETRYABLE = (429, 503)
 
 
@@ -68,3 +70,51 @@ def fetch_windows(requests: DataFrame, fetch: Fetch, *, attempts: int = 3,
     if num_partitions:
         requests = requests.repartition(num_partitions)
     return requests.mapInPandas(run, schema)
+
+
+def fetch_chains(requests: DataFrame, fetch: Fetch, *, chain: str, order: str,
+                 accept: Callable[[str | None], bool] = lambda body: True, attempts: int = 3,
+                 backoff: float = 1.0, drop: Sequence[str] = ()) -> DataFrame:
+    """Fetch many ordered chains of requests at once, e.g. the day windows of
+    every account.
+
+    Requests of one ``chain`` value go out one after the other by ``order``.  The
+    first that fails (an error status, an answer that ``accept`` refuses, or too
+    many retryable ones) ends its chain and is returned with its last status and
+    ``landed`` false; other chains go on.  ``fetch`` gets the request with its
+    ``attempt``, counted from 1, and may return the answer's own number after the
+    body.  Returns the request columns without ``drop``, with ``status_code``,
+    ``body``, ``request_id``, ``attempts``, ``landed`` and ``fetched_at``.
+    """
+    kept = [f for f in requests.schema.fields if f.name not in drop]
+    schema = StructType(kept + [
+        StructField("status_code", IntegerType()), StructField("body", StringType()),
+        StructField("request_id", LongType()), StructField("attempts", IntegerType()),
+        StructField("landed", BooleanType()),
+        StructField("fetched_at", TimestampType())])
+
+    def answered(request: dict) -> dict:
+        for attempt in range(1, attempts + 1):
+            status, body, *number = fetch({**request, "attempt": attempt})
+            if status not in RETRYABLE or attempt == attempts:
+                break
+            time.sleep(backoff * 2 ** (attempt - 1))
+        return {**request, "status_code": status, "body": body,
+                "request_id": number[0] if number else None, "attempts": attempt,
+                "landed": status == 200 and accept(body),
+                "fetched_at": dt.datetime.now(dt.timezone.utc)}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stopped: object = None
+        for pdf in batches:
+            rows = []
+            for request in pdf.to_dict("records"):
+                if stopped != (request[chain],):
+                    rows.append(answered(request))
+                    stopped = None if rows[-1]["landed"] else (request[chain],)
+            found = pd.DataFrame(rows, columns=schema.fieldNames())
+            yield found.astype({"request_id": "Int64"})
+
+    # One chain lies in one partition, in order.
+    return (requests.repartition(F.col(chain)).sortWithinPartitions(chain, order)
+            .mapInPandas(run, schema))

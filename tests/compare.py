@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["bank_txn_landing", "consumption_pages", "consumption_history", "meter_series",
-          "metering_points", "person_records", "load_checkpoints", "industry_codes"]
+          "meter_responses", "metering_points", "person_records", "load_checkpoints", "industry_codes"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,6 +11,7 @@ from lakeload.plans import meter_loads, person_loads
 from lakeload.plans.persons import change_feed_of
 from lakeload.session import read_table
 from lakeload.sinks.checkpoint_store import CheckpointStore
+from lakeload.sinks.partition_upsert import upsert_partitions
 from lakeload.sinks.versioned import VersionedTable
 from tests.compare import spark_rows
 
@@ -74,3 +75,34 @@ def test_silver_without_changes_does_not_advance(spark, data_dir, scratch):
                                     store) == {"applied": 0}
     assert store.lookup(person_loads.SILVER_TRIPLE) == state
     assert VersionedTable(spark, f"{scratch}/silver").current_version() == version
+
+
+def test_newer_empty_response_clears_its_day(spark, scratch):
+    """Made-up responses of one meter; the second one withdraws all readings."""
+    start = dt.datetime(2024, 10, 31, 23, tzinfo=dt.timezone.utc)
+    period = ("PT1H", ("2024-10-31T23:00:00Z", ""), [("1", "2.5", "A04"), ("2", "3", "A04")])
+    series = spark.createDataFrame(
+        [("m", start, start + dt.timedelta(days=1), start + dt.timedelta(days=2),
+          [("m", "", "", [period])]),
+         ("m", start, start + dt.timedelta(days=1), start + dt.timedelta(days=5), [])],
+        "meter_id string, window_start timestamp, window_end timestamp, fetched_at timestamp, "
+        "TimeSeries array<struct<mRID:string, businessType:string, measurement_Unit_name:string, "
+        "Period:array<struct<resolution:string, timeInterval:struct<start:string, end:string>, "
+        "Point:array<struct<position:string, quantity:string, quality:string>>>>>>")
+    store = CheckpointStore(spark, f"{scratch}/ckpt")
+    meter_loads.load_meter_readings(spark, series, f"{scratch}/b", store,
+                                    limit=start + dt.timedelta(days=3))
+    assert meter_loads.read_meter_bronze(spark, f"{scratch}/b").count() == 2
+    meter_loads.load_meter_readings(spark, series, f"{scratch}/b", store)
+    assert meter_loads.read_meter_bronze(spark, f"{scratch}/b").count() == 0
+
+
+def test_upsert_keeps_rows_without_a_partition_value(spark, scratch):
+    def upsert(rows: list[tuple]) -> None:
+        batch = spark.createDataFrame(rows, "k int, v string, day string")
+        upsert_partitions(spark, f"{scratch}/t", batch, ["k"], "day")
+
+    upsert([(1, "a", None), (2, "b", "x"), (3, "c", None)])
+    upsert([(1, "new", None), (4, "d", "x")])
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/t").select("k", "v").collect())) == [
+        (1, "new"), (2, "b"), (3, "c"), (4, "d")]

@@ -158,6 +158,20 @@ def test_descendants_with_cycle_and_missing_parent(spark):
                    ("d", "f"), ("d", "g"), ("f", "g")]
 
 
+def test_dense_sequence_of_many_partitions(spark):
+    """Range borders are sampled; every row must still get its own number."""
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = spark.range(300_000, numPartitions=32).select(
+            F.xxhash64("id").alias("v"), F.repeat(F.lit("x"), (F.col("id") % 9).cast("int"))
+            .alias("other"))
+        found = dense_sequence(rows, ["v"], "n").agg(
+            F.count("n"), F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert tuple(found) == (300_000, 300_000, 1, 300_000)
+
+
 def test_dense_sequence(spark):
     df = spark.range(0, 500).select(((F.col("id") * 7919) % 500).alias("v")).repartition(7)
     got = dense_sequence(df, ["v"], "n").orderBy("n").collect()
