@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions import localtime as lt
-from lakeload.operators.changes import keyed_commit_changes
 from lakeload.operators.latest import latest_per_key
 from lakeload.operators.sequence import dense_sequence
 from lakeload.session import (LOCAL_ZONE, latest_instant, new_work_dir, path_exists, read_table,
                               use_utc)
+from lakeload.sinks.change_table import ChangeTable
 from lakeload.sinks.checkpoint_store import CheckpointStore
 from lakeload.sinks.tables import land_raw_payloads, partitioned_write
 from lakeload.sinks.partition_upsert import upsert_partitions
@@ -161,19 +161,22 @@ def land_windows_to_stage(pages: DataFrame, stage_path: str, first: dt.date | No
     return landed.drop("dataset")
 
 
-def bronze_change_feed(pages: DataFrame) -> DataFrame:
-    """Change rows of upserting every non-empty successful response in fetch
-    order, one commit per response."""
+def page_commits(pages: DataFrame) -> DataFrame:
+    """The records of every non-empty successful response, one per key, with the
+    version and time of its commit; responses are numbered in fetch order."""
     parsed = parse_pages(pages).where(F.col("has_records") & (F.size("envelope.records") > 0))
     commits = dense_sequence(parsed.select("request_id", "fetched_at"),
                              ["fetched_at", "request_id"], "_commit_version")
     recs = page_records(pages.join(commits.select("request_id"), "request_id", "left_semi"))
     per_page = latest_per_key(recs, ["request_id", *RECORD_KEY], order=["record_no"], tiebreak=[])
-    tagged = per_page.join(commits, ["request_id", "fetched_at"]).select(
+    return per_page.join(commits, ["request_id", "fetched_at"]).select(
         *BRONZE_COLUMNS, "_commit_version", F.col("fetched_at").alias("_commit_timestamp"))
-    changes = keyed_commit_changes(tagged, RECORD_KEY, compare=VALUE_COLUMNS)
-    return changes.select(*BRONZE_COLUMNS, "_change_type", "_commit_version",
-                          "_commit_timestamp")
+
+
+def consumption_table(spark: SparkSession, root: str) -> ChangeTable:
+    """The keyed bronze table with its change rows, partitioned by UTC day."""
+    return ChangeTable(spark, root, page_records_schema(), RECORD_KEY,
+                       partition="date_format(HourUTC, 'yyyy-MM-dd')")
 
 
 # ---------------------------------------------------------------- queries
@@ -207,5 +210,8 @@ def window_to_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Change feed of the keyed consumption bronze table."""
-    return bronze_change_feed(_pages(spark, tables_dir))
+    """Change rows that the bronze table stored with the commit of each response."""
+    pages = _pages(spark, tables_dir)
+    table = consumption_table(spark, new_work_dir(spark, "consumption-changes"))
+    table.upsert(page_commits(pages), compare=VALUE_COLUMNS)
+    return table.changes()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.parsing import strict_date, strict_iso_date
 from lakeload.operators.changes import CHANGE_COLUMNS, apply_changes
-from lakeload.plans.persons import COLUMNS, KEY, _records, change_feed_of
+from lakeload.plans.persons import COLUMNS, KEY, _records, change_feed_of, upserted_days
 from lakeload.session import latest_instant, new_work_dir
 from lakeload.sinks.checkpoint_store import CheckpointStore
 from lakeload.sinks.tables import compact_to_parquet
@@ -120,8 +120,9 @@ def change_feed_range(spark: SparkSession, tables_dir: str,
                       end: dt.datetime = dt.datetime(2024, 3, 31, tzinfo=dt.timezone.utc)
                       ) -> DataFrame:
     """Person change rows committed in (start, end]."""
-    _, path = _stored_feed(spark, tables_dir)
-    return read_change_range(spark, path, start, end)
+    table = upserted_days(spark, _records(spark, tables_dir),
+                          new_work_dir(spark, "person-changes"))
+    return table.changes(start, end)
 
 
 def changes_to_silver(spark: SparkSession, tables_dir: str,
