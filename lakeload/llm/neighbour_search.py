@@ -4,7 +4,8 @@ Vectors are dealt to lists around centroids of about equally many vectors each;
 a vector that lies between several centroids stands in all of their lists.  A
 query reads only the lists whose centroid is hardly farther than the nearest one.
 How much farther pays off depends on the data, so that ratio is fitted to a
-sample.  Every query is compared exactly with all vectors of its lists.
+sample.  Every query is compared exactly with all vectors of its lists, first of
+the nearest lists; the others then only return what beats the best found there.
 
 Centroids are found by walking a graph of neighbouring centroids in memory.
 Their number is bounded; with more vectors the lists get longer, and long lists
@@ -36,6 +37,8 @@ RECALL = 0.96
 FITTED_QUERIES = 500
 #: Neighbours of each centroid in the graph, and where a walk starts.
 LINKS, STARTS = 24, 4
+#: Lists of a query that are read before all others.
+FIRST_LISTS = 8
 #: Vectors and queries that are compared at once.
 BLOCK_ROWS, BLOCK_QUERIES = 4096, 512
 
@@ -104,6 +107,17 @@ class CentroidGraph:
                 left = (found <= reach) & ~walked
             yield found, found <= found.min(axis=1, keepdims=True) * ratio
 
+    def lists_for(self, x: np.ndarray, ratio: float
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, the lists to read for them, and whether to read those first."""
+        out = [(np.empty(0, int), np.empty(0, int), np.empty(0, bool))]
+        for n, (found, close) in enumerate(self.within(x, ratio)):
+            row, node = np.nonzero(close)
+            first = min(FIRST_LISTS, found.shape[1])
+            reach = np.partition(found, first - 1, axis=1)[:, first - 1]
+            out.append((row + 1024 * n, node, found[row, node] <= reach[row]))
+        return tuple(map(np.concatenate, zip(*out)))
+
     def lists_of(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and the lists that they stand in: the nearest, and for vectors
         on a boundary the next ones."""
@@ -215,14 +229,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, *,
             own = _matrix(batch["vector"])
             if query:
                 own = np.concatenate([own / norm, np.zeros((len(own), 1))], axis=1)
-                found = [np.nonzero(close) for _, close in graph.within(own, ratio)]
-                row = np.concatenate([r + 1024 * n for n, (r, _) in enumerate(found)] or [[]])
-                node = np.concatenate([c for _, c in found] or [[]])
+                row, node, near = graph.lists_for(own, ratio)
+                columns = {"near": pa.array(near)}
             else:
                 row, node = graph.lists_of(_lifted(own, norm))
-            picked = batch.take(pa.array(row.astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(node.astype(np.int32)), *picked.columns],
-                                             ["list", *batch.schema.names])
+                columns = {}
+            picked = batch.take(pa.array(row))
+            columns |= {"list": pa.array(node.astype(np.int32)),
+                        **dict(zip(batch.schema.names, picked.columns))}
+            yield pa.RecordBatch.from_pydict(columns)
 
     entries = materialize(
         usable.select("id", "vector").mapInArrow(
@@ -238,14 +253,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, *,
     same_type = "same struct<a:bigint,b:bigint>"
     searched = asked.groupBy("same").agg(F.first("vector").alias("vector"))
     placed = materialize(searched.mapInArrow(
-        lambda b: deal(b, True), f"list int, {same_type}, vector array<double>"), f"{work}/placed")
+        lambda b: deal(b, True), f"near boolean, list int, {same_type}, vector array<double>"),
+        f"{work}/placed")
     parts = F.broadcast(placed.groupBy("list").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("parts")))
-    asking = (placed.join(blocks, "list").join(parts, "list")
-              .withColumn("part", F.pmod("same.a", "parts"))
-              .groupBy("list", "part", "blocks")
-              .agg(F.collect_list(F.struct("same", "vector")).alias("queries"))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,30 +266,49 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, *,
                 # Sums in a fixed order, so equal pairs score alike in every block.
                 scores = np.einsum("qd,vd->qv", _matrix(queries.field("vector")),
                                    _matrix(entries.field("vector")))
-                row, col = _best(scores, _places(ids), k + 1)
+                least = queries.field("least").to_numpy(zero_copy_only=False)
+                row, col = _best(scores, _places(ids), k + 1, least)
                 yield pa.RecordBatch.from_arrays(
                     [queries.field("same").take(pa.array(row)), ids.take(pa.array(col)),
                      pa.array(scores[row, col])], ["same", "id", "score"])
 
-    scored = (asking.join(packed, ["list", "block"]).select("queries", "entries")
-              .mapInArrow(compare, f"{same_type}, id {id_type}, score double")
-              .groupBy("same", "id").agg(F.max("score").alias("score")))
-    best = Window.partitionBy("same").orderBy(F.desc("score"), "id")
-    found = (scored.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
+    def scored(placed: DataFrame) -> DataFrame:
+        asking = (placed.join(blocks, "list").join(parts, "list")
+                  .groupBy("list", F.pmod("same.a", "parts").alias("part"), "blocks")
+                  .agg(F.collect_list(F.struct("same", "vector", "least")).alias("queries"))
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+        return (asking.join(packed, ["list", "block"]).select("queries", "entries")
+                .mapInArrow(compare, f"{same_type}, id {id_type}, score double"))
+
+    def best_of(scores: DataFrame) -> DataFrame:
+        best = Window.partitionBy("same").orderBy(F.desc("score"), "id")
+        return (scores.groupBy("same", "id").agg(F.max("score").alias("score"))
+                .withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1))
+
+    least = F.lit(float("-inf"))
+    near = materialize(best_of(scored(placed.where("near").withColumn("least", least))),
+                       f"{work}/near")
+    # With k + 1 results, the last of them is what others have to reach.
+    full = near.where(F.col("nth") == k + 1).select("same", F.col("score").alias("least"))
+    others = placed.where("not near").join(full, "same", "left").withColumn(
+        "least", F.coalesce("least", least))
+    found = (best_of(near.drop("nth").unionByName(scored(others)))
              .groupBy("same").agg(F.sort_array(F.collect_list(F.struct("nth", "id", "score")))
                                   .alias("found")))
-    others = F.slice(F.filter("found", lambda f: f["id"] != F.col("query_id")), 1, k)
+    hits = F.slice(F.filter("found", lambda f: f["id"] != F.col("query_id")), 1, k)
     return (asked.select(F.col("id").alias("query_id"), "same").distinct().join(found, "same")
-            .select("query_id", F.posexplode(others).alias("rank", "hit"))
+            .select("query_id", F.posexplode(hits).alias("rank", "hit"))
             .select("query_id", (F.col("rank") + 1).alias("rank"), F.col("hit.id").alias(id_col),
                     F.col("hit.score").alias("score")))
 
 
-def _best(scores: np.ndarray, places: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the ``k`` highest scores of every row, ties by place."""
+def _best(scores: np.ndarray, places: np.ndarray, k: int,
+          least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``k`` highest scores of every row that reach its
+    ``least``, ties by place."""
     k = min(k, scores.shape[1])
-    least = np.partition(scores, -k, axis=1)[:, -k:-k + 1 or None]
-    row, col = np.nonzero(scores >= least)
+    enough = np.maximum(np.partition(scores, -k, axis=1)[:, -k], least)
+    row, col = np.nonzero(scores >= enough[:, None])
     order = np.lexsort((places[col], -scores[row, col], row))
     row, col = row[order], col[order]
     kept = np.arange(len(row)) - np.searchsorted(row, row) < k
