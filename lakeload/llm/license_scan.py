@@ -127,8 +127,9 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, *,
     ``NOTICES`` and ``license_texts()`` are looked for; they can have any length
     from 3 words.  Of licenses with nearly the same text, the best match counts.
 
-    Null and empty texts contain none.  Rows that repeat an id are reported
-    together; a null id is an id like any other.  Other columns are not read.
+    Null and empty texts contain none.  Every text is scanned on its
+    own; findings of rows that repeat an id are reported together, and a null id is
+    an id like any other.  Other columns are not read.
     """
     texts = list(notices.items()) if notices else [*NOTICES.items(), *license_texts()]
     templates = [(license, _word_pairs(text)) for license, text in texts]
@@ -136,18 +137,19 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, *,
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - WINDOW + STRIDE - 1, F.lit(0)),
                         F.lit(STRIDE))
     windows = (docs.where(_may_hold(F.col(text_col), [p for _, p in templates], containment))
-               .select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
-               .select("id", "words", F.explode(starts).alias("word"))
-               .select("id", "word", _pairs(F.slice("words", F.col("word") + 1, F.lit(WINDOW)))
+               .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("row"),
+                       _words(F.col(text_col)).alias("words"))
+               .select("id", "row", "words", F.explode(starts).alias("word"))
+               .select("id", "row", "word", _pairs(F.slice("words", F.col("word") + 1, F.lit(WINDOW)))
                        .alias("pairs"))
-               .select("id", "word", "pairs", F.inline(_bands(F.col("pairs")))))
+               .select("id", "row", "word", "pairs", F.inline(_bands(F.col("pairs")))))
     # The table of templates is fixed, with BANDS rows for each part.
-    about = ["id", "template", "license", "pairs_in_all", "like"]
+    about = ["id", "row", "template", "license", "pairs_in_all", "like"]
     met = windows.join(F.broadcast(parts), ["band", "least"]).select(
         *about, "long", "word", F.array_intersect("pairs", "wanted").alias("shared")).where(
             F.when(F.col("long"), F.size("shared") >= _LEAST_SHARED)
             .otherwise(F.size("shared") >= containment * F.col("pairs_in_all")))
-    reading = Window.partitionBy("id", "template").orderBy("word")
+    reading = Window.partitionBy("id", "row", "template").orderBy("word")
     apart = F.col("word") - F.lag("word").over(reading) > F.when(F.col("long"), _GAP).otherwise(0)
     found = (met.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("run", F.sum("new").over(reading))
@@ -157,7 +159,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, *,
                  .alias("containment"))
              .where(F.col("containment") >= containment))
     rank = F.struct("containment", "pairs_in_all", "template", "license", "word", "last", "like")
-    best = found.groupBy("id").agg(F.collect_list(rank).alias("all")).select("id", F.inline(F.filter(
+    best = found.groupBy("id", "row").agg(F.collect_list(rank).alias("all")).select("id", F.inline(F.filter(
         "all", lambda x: ~F.exists("all", lambda y: F.array_contains(x["like"], y["template"])
                                    & (y["word"] <= x["last"]) & (x["word"] <= y["last"])
                                    & (F.struct(y["containment"], y["pairs_in_all"])

@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,7 +30,7 @@ END_ID = 2
 #: Pieces of one length that one task ranks.
 RANKED_ROWS = 500_000
 #: Remembered words per Python worker.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 #: How byte-level BPE splits text before merging.
 _SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -47,14 +48,18 @@ class ByteTokenizer:
         import tiktoken
 
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            model = json.load(f)
+        vocabulary = model["model"]["vocab"]
+        #: Tokens that stand for themselves wherever a text holds them.
+        self._whole = {t["content"]: t["id"] for t in model.get("added_tokens") or []}
+        self._at_whole = re.compile("(" + "|".join(map(re.escape, self._whole)) + ")")
         # The file writes each byte as a printable character: itself where it
         # is printable, else the next free one from U+0100 on.
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         hidden = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(hidden)}
         ranks = {bytes(byte_of[c] for c in piece): i for piece, i in vocabulary.items()
-                 if all(c in byte_of for c in piece) and piece != "<|endoftext|>"}
+                 if all(c in byte_of for c in piece) and piece not in self._whole}
         self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT,
                                            mergeable_ranks=ranks, special_tokens={})
         self._line_feed = int.from_bytes(self._encode("\n"), "little")
@@ -62,6 +67,10 @@ class ByteTokenizer:
         self._words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
+        if any(token in text for token in self._whole):
+            return b"".join(
+                self._whole[part].to_bytes(4, "little") if part in self._whole
+                else self._encode(part) for part in self._at_whole.split(text) if part)
         return self._encoding.encode_to_numpy(text).astype("<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
@@ -88,7 +97,8 @@ class ByteTokenizer:
         for text in texts:
             words = text.split()
             gaps = text.count(" ") + text.count("\n")
-            plain = gaps == len(words) - 1 and len("".join(words)) + gaps == len(text)
+            plain = (gaps == len(words) - 1 and len("".join(words)) + gaps == len(text)
+                     and not any(token in text for token in self._whole))
             split.append(("\n" + text).replace("\n", " \n")[1:].split(" ") if plain else None)
         new = set().union(*filter(None, split)).difference(self._words)
         if new:
@@ -143,13 +153,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id"
                     lengths.append(b - a)
                     crcs.append(zlib.crc32(tokens[4 * a:4 * b]))
                     if with_ids:
-                        ids.append(np.frombuffer(tokens[4 * a:4 * b], "<u4").astype(np.int32))
+                        ids.append(tokens[4 * a:4 * b])
             columns = [batch.column(0).take(pa.array(rows, pa.int64())),
                        pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
                        pa.array(lengths, pa.int64()), pa.array(crcs, pa.int64())]
             names = ["id", "piece", "start", "length", "ids_crc32"]
             if with_ids:
-                columns.append(pa.array(ids, pa.list_(pa.int32())))
+                # One buffer for all pieces, without an object for each.
+                values = np.frombuffer(b"".join(ids), "<u4").view(np.int32)
+                edges = np.cumsum([0, *lengths]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(edges), pa.array(values)))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 

@@ -61,8 +61,7 @@ def test_packing_matches_the_tokenizer_and_fills_sequences(docs, none):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference = Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
-    odd = ["a  b", " a b ", "a\n b", "don't\n\n", "\n", "\ta b", "<|endoftext|> a", "a\r\nb", "",
+    odd = ["a  b", " a b ", "a\n b", "don't\n\n", "\n", "\ta b", "<|endoftext|> a", "a <|endoftext|>", "x<|endoftext|><|endoftext|>\n\n y", "a\r\nb", "",
            "x\u0085 a", *(t or "" for _, t in TEXTS)]
     for text, raw in zip(odd, packing.tokenizer(path).encode(odd)):
         assert np.frombuffer(raw, "<u4").tolist() == reference.encode(
@@ -318,3 +317,13 @@ def test_license_texts_and_headers_are_found(spark):
     assert set(enumerate(name for name, _ in texts)) <= got
     short = {k for k, (_, text) in enumerate(texts) if len(text) < 5000}
     assert {(k, name) for k, name in got if k in short} == {(k, texts[k][0]) for k in short}
+
+
+def test_halves_of_a_license_in_two_rows_are_none(spark):
+    """Rows that share an id, or have none, are texts of their own."""
+    text = dict(license_scan.license_texts())["MIT"].split()
+    half = len(text) // 2
+    rows = [(n, " ".join(part)) for n in (1, None) for part in (text[:half], text[half:])]
+    found = license_scan.license_notices(spark.createDataFrame(
+        [*rows, (2, " ".join(text))], "doc_id bigint, text string"))
+    assert [(r.doc_id, r.license) for r in found.collect()] == [(2, "MIT")]
