@@ -1,148 +1,194 @@
 """Document fingerprints that subtract: invertible Bloom lookup sketches.
 
-A text's distinct paragraphs (lines) are hashed into the cells of a small
-sketch, three cells each.  So are some of its pairs of neighbouring words, which
-show how much two versions of a long paragraph share.  Subtracting the sketches of two texts cancels what
-they share; cells that then hold a single digest give it away, and taking it
-out of its other cells frees the next one, until all differing digests are
-recovered.  If that gets stuck, larger sketches of both texts are tried.
-
-All of it is SQL expressions within one row; comparing texts needs no shuffle.
+The paragraphs of a text, long ones cut into pieces at places that their own
+characters choose, are hashed into the cells of a sketch, one cell in each of its
+three parts.  A cell holds how many digests fell into it, their XOR and the XOR
+of their hashes.  Subtracting the sketches of two texts cancels what they share.
+A cell then left with one digest gives it away, and taking that out of its other
+two cells frees the next one, until all differing digests are recovered.  Pairs
+that get stuck are tried again with larger sketches.
+
+Sketches for comparison are rows of one table, a row per cell in use, so very long
+texts need no large value in any row, and subtracting and peeling are aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Cells in each of the three parts of a sketch: first the fingerprint's own,
-#: then those tried on failure.
-PART_CELLS = (8, 32, 128, 512, 2048)
+from lakeload.session import materialize, new_work_dir
+
+#: Cells in each of the three parts of the sketch that stands for a text.
+PART_CELLS = 8
 _PARTS = 3
-#: Up to so many words, all pairs of neighbouring words count; for each doubling
-#: every other one is left out.
-PAIR_WORDS = 32
-#: Rounds of peeling; stuck sketches stay stuck, full ones need fewer.
-_ROUNDS = 12
-_CELL = "struct<n:int,key:bigint,check:bigint>"
+#: Texts up to so many characters have their pairs of neighbouring words hashed too,
+#: because they have too few pieces to show a partial edit.
+SHORT_TEXT = 400
+#: A piece has 24 characters or more and ends with a line, after punctuation, after
+#: a word in -d or -y (about every sixth English word), or where Japanese endings do.
+#: Where no such place comes, it ends after 400 characters.
+PIECES = (r"[^\n]{23,400}?(?:[dy]\s|[.,;:!?)}>]\s?|[。、，！？；]"
+          r"|[\x{3040}-\x{309F}](?![\x{3040}-\x{309F}]))|[^\n]{1,400}")
+#: Passes over the parts of a sketch in one try; roomy sketches need fewer.
+PASSES = 9
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit hashes of the lines of a text that hold more than white
-    space, and of some pairs of words within lines; a null or empty text has none.
+    """Distinct 64-bit hashes of the pieces of a text, which cover every character
+    of lines that hold more than white space; a null or empty text has none.
 
-    The hash of a pair decides whether it counts, so two versions keep the same
-    ones, and of versions of different length the longer one keeps some of those
-    of the shorter.  Scripts without spaces are cut after every character, other
-    long words after every character that is no letter.
+    Short texts add their pairs of neighbouring words.  There, scripts without
+    spaces are cut after every character.
     """
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: F.length(F.trim(p)) > 0)
-
-    def pairs(line: Column) -> Column:
-        words = F.filter(F.split(line, r"\s+|(?<=[\x{2E80}-\x{D7FF}])|(?<=\S{12}[^\p{L}\s])"),
-                         lambda w: w != "")
-        rest = F.greatest(F.size(words) - 1, F.lit(0))
-        # With two words or fewer, the line itself says as much.
-        return F.when(F.size(words) > 2, F.zip_with(
-            F.slice(words, F.lit(1), rest), F.slice(words, F.lit(2), rest),
-            lambda a, b: F.xxhash64(a, b))).otherwise(F.lit([]).cast("array<bigint>"))
-
-    def thinned(found: Column) -> Column:
-        doublings = F.ceil(F.log2(F.greatest(F.size(found), F.lit(PAIR_WORDS)) / PAIR_WORDS))
-        every = F.pow(F.lit(2.0), doublings).cast("bigint")
-        return F.element_at(F.transform(F.array(every), lambda n: F.filter(
-            found, lambda pair: pair.bitwiseAND(n - 1) == 0)), 1)
-
-    whole = F.transform(lines, lambda p: F.xxhash64(p))
-    # The array around them keeps the pairs from being computed twice.
-    some = F.element_at(F.transform(F.array(F.array_distinct(F.flatten(
-        F.transform(lines, pairs)))), thinned), 1)
-    return F.array_distinct(F.concat(whole, some))
-
-
-def _placed(digest: Column, n: Column, size: int) -> Column:
-    """A digest with its sign and its cell in each of the three parts."""
-    cells = [(F.pmod(F.xxhash64(digest, F.lit(part)), F.lit(size)) + part * size).cast("int")
-             .alias(f"at{part}") for part in range(_PARTS)]
-    return F.struct(n.cast("int").alias("n"), digest.alias("key"), *cells)
-
-
-def _changed(cells: Column, digests: Column) -> Column:
-    """Put placed digests into their cells."""
-    def touch(cell: Column, at: Column) -> Column:
-        own = F.filter(digests, lambda d: (d["at0"] == at) | (d["at1"] == at) | (d["at2"] == at))
-        return F.aggregate(own, cell, lambda c, d: F.struct(
-            (c["n"] + d["n"]).alias("n"), c["key"].bitwiseXOR(d["key"]).alias("key"),
-            c["check"].bitwiseXOR(F.xxhash64(d["key"])).alias("check")))
-    return F.transform(cells, touch)
-
-
-def sketch(digests: Column, size: int = PART_CELLS[0]) -> Column:
-    """The sketch of an array of digests, ``3 * size`` cells of how many digests
-    they hold, and the XOR of those and of their hashes."""
-    empty = F.array_repeat(F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"),
-                                    F.lit(0).cast("bigint").alias("check")), _PARTS * size)
-    placed = F.transform(digests, lambda d: _placed(d, F.lit(1), size))
-    # The array around it keeps the placed digests from being computed per cell.
-    return F.element_at(F.transform(F.array(placed), lambda own: _changed(
-        empty.cast(f"array<{_CELL}>"), own)), 1)
-
-
-def difference(a: Column, b: Column, size: int = PART_CELLS[0]) -> Column:
-    """The digests in which two sketches differ, or null if peeling gets stuck."""
-    cells = F.zip_with(a, b, lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"),
-        x["check"].bitwiseXOR(y["check"]).alias("check")))
-    none = F.lit([]).cast("array<struct<n:int,key:bigint,at0:int,at1:int,at2:int>>")
-    start = F.struct(cells.cast(f"array<{_CELL}>").alias("cells"), none.alias("single"),
-                     F.lit([]).cast("array<bigint>").alias("found"))
-
-    def step(state: Column, turn: Column) -> Column:
-        alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1)
-                         & (F.xxhash64(c["key"]) == c["check"]))
-        single = F.array_distinct(F.transform(alone, lambda c: _placed(
-            c["key"], -c["n"], size)))
-        look = F.struct(state["cells"].alias("cells"), single.alias("single"),
-                        state["found"].alias("found"))
-        take = F.struct(_changed(state["cells"], state["single"]).alias("cells"),
-                        none.alias("single"), F.concat(state["found"], F.transform(
-                            state["single"], lambda s: s["key"])).alias("found"))
-        return F.when(turn % 2 == 1, look).when(F.size(state["single"]) > 0, take).otherwise(state)
-
-    def finish(state: Column) -> Column:
-        left = F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))
-        return F.when(~left, state["found"])
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(2 * _ROUNDS)), start, step, finish)
-
-
-def differing_digests(a: Column, b: Column) -> Column:
-    """Recover the digests that only one of two digest arrays holds, from ever
-    larger sketches; texts that differ in more digests than the largest can hold
-    are compared directly.
-
-    What both hold cancels out, so it is not put into the sketches at all, and
-    those with fewer cells than differing digests are left out.
-    """
-    def recovered(only: Column) -> Column:
-        mine, other = only["a"], only["b"]
-        count = F.size(mine) + F.size(other)
-        tries = [F.when(count <= _PARTS * size, difference(
-            sketch(mine, size), sketch(other, size), size)) for size in PART_CELLS]
-        return F.coalesce(*tries, F.concat(mine, other))
+    text = F.coalesce(text, F.lit(""))
+    pieces = F.filter(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0)),
+                      lambda p: p.rlike(r"\S"))
+
+    def pairs(words: Column) -> Column:
+        return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
+                          F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
+                          lambda a, b: F.xxhash64(a, b))
 
-    only = F.struct(F.array_except(a, b).alias("a"), F.array_except(b, a).alias("b"))
-    return F.element_at(F.transform(F.array(only), recovered), 1)
+    # The array around the words keeps them from being split once per use.
+    words = F.array(F.filter(F.split(text, r"\s+|(?<=[\x{2E80}-\x{D7FF}])"), lambda w: w != ""))
+    short = F.when(F.length(text) <= SHORT_TEXT, F.flatten(F.transform(words, pairs)))
+    return F.array_distinct(F.concat(F.transform(pieces, lambda p: F.xxhash64(p)),
+                                     F.coalesce(short, F.lit([]).cast("array<bigint>"))))
 
 
-def likeness(a: Column, b: Column, differing: Column) -> Column:
-    """Shared digests as a part of all, from 0 to 1; two empty texts are alike."""
-    total = F.size(a) + F.size(b)
-    return F.when(total == 0, F.lit(1.0)).otherwise(1 - F.size(differing) / total)
+def _cell(digest: Column, part: int, size: Column | int) -> Column:
+    """The cell of a digest in one part of a sketch with ``size`` cells per part."""
+    size = F.lit(size) if isinstance(size, int) else size
+    return (F.pmod(F.xxhash64(digest, F.lit(part)), size) + part * size).cast("int")
 
 
 def fingerprint(digests: Column) -> Column:
-    """The smallest sketch as text: per occupied cell its number, count and keys."""
-    cells = F.transform(sketch(digests), lambda c, i: F.when(c["n"] > 0, F.concat_ws(
-        ":", i.cast("string"), c["n"].cast("string"), F.lower(F.hex(c["key"])))))
-    return F.array_join(cells, ",")
+    """The smallest sketch as text: per cell in use its number, count and XOR of digests.
+
+    Equal texts have equal fingerprints; an empty text has an empty one.
+    """
+    placed = F.transform(digests, lambda d: F.struct(
+        d.alias("key"), *(_cell(d, part, PART_CELLS).alias(f"at{part}")
+                          for part in range(_PARTS))))
+
+    def cells(own: Column) -> Column:
+        def shown(at: Column) -> Column:
+            inside = F.filter(own, lambda d: (d["at0"] == at) | (d["at1"] == at) | (d["at2"] == at))
+            total = F.aggregate(inside, F.lit(0).cast("bigint"),
+                                lambda x, d: x.bitwiseXOR(d["key"]))
+            return F.when(F.size(inside) > 0, F.concat_ws(
+                ":", at.cast("string"), F.size(inside).cast("string"), F.lower(F.hex(total))))
+        return F.array_join(F.transform(
+            F.sequence(F.lit(0), F.lit(_PARTS * PART_CELLS - 1)), shown), ",")
+
+    # The array around them keeps the placed digests from being computed per cell.
+    return F.element_at(F.transform(F.array(placed), cells), 1)
+
+
+def _subtracted(pairs: DataFrame, room: int) -> DataFrame:
+    """Cells in which the sketches of ``a`` and ``b`` differ, for every pair."""
+    signed = F.concat(F.transform("a", lambda d: F.struct(F.lit(1).alias("n"), d.alias("key"))),
+                      F.transform("b", lambda d: F.struct(F.lit(-1).alias("n"), d.alias("key"))))
+    digests = pairs.select("pair", (room * (F.size("a") + F.size("b")) + 4).alias("size"),
+                           F.explode(signed).alias("d")).select("pair", "size", "d.*")
+    placed = digests.select(
+        "pair", "size", "n", "key", F.xxhash64("key").alias("check"),
+        F.explode(F.array(*(_cell(F.col("key"), part, F.col("size"))
+                            for part in range(_PARTS)))).alias("cell"))
+    return _summed(placed.withColumn("found", F.lit(None).cast("bigint")))
+
+
+def _summed(cells: DataFrame) -> DataFrame:
+    """Add up rows of the same cell and leave out cells that hold nothing any more."""
+    return (cells.groupBy("pair", "size", "cell")
+            .agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"),
+                 F.bit_xor("check").alias("check"), F.max("found").alias("found"))
+            .where("n != 0 or key != 0 or check != 0 or found is not null"))
+
+
+def _peeled(cells: DataFrame, part: int) -> DataFrame:
+    """Take every digest that lies alone in a cell of one part out of the sketch.
+
+    Each digest has one cell per part, so none is taken out twice.  The digest
+    stays behind as ``found``.
+    """
+    alone = ((F.abs("n") == 1) & F.expr(f"cell div size = {part}")
+             & (F.xxhash64("key") == F.col("check")))
+
+    def row(cell: Column, n: Column, key: Column, check: Column, found: Column) -> Column:
+        return F.struct(cell.alias("cell"), n.cast("bigint").alias("n"),
+                        key.cast("bigint").alias("key"), check.cast("bigint").alias("check"),
+                        found.cast("bigint").alias("found"))
+
+    key, none, zero = F.col("key"), F.lit(None), F.lit(0)
+    others = [row(_cell(key, other, F.col("size")), -F.col("n"), key, F.col("check"), none)
+              for other in range(_PARTS) if other != part]
+    after = F.when(alone, F.array(row(F.col("cell"), zero, zero, zero, key), *others)).otherwise(
+        F.array(row(F.col("cell"), F.col("n"), key, F.col("check"), F.col("found"))))
+    return _summed(cells.select("pair", "size", F.explode(after).alias("c"))
+                   .select("pair", "size", "c.*"))
+
+
+def differing_digests(pairs: DataFrame) -> DataFrame:
+    """Recover the digests that only one text of each pair holds.
+
+    ``pairs`` has a unique ``pair`` (bigint) and the digest arrays ``a`` and ``b``.
+    Returns ``pair`` and ``differing``, the array of digests, for pairs that differ.
+    Pairs whose sketches get stuck are tried again with twice the room until none is left.
+    """
+    work = new_work_dir(pairs.sparkSession, "sketches")
+    room, done = 1, None
+    while True:
+        # One exchange by pair serves every aggregate that follows.
+        cells = _subtracted(pairs.repartition("pair"), room)
+        for turn in range(PASSES):
+            cells = _peeled(cells, turn % _PARTS)
+        tried = materialize(cells.groupBy("pair").agg(
+            F.collect_list("found").alias("differing"),
+            F.max(F.expr("n != 0 or key != 0 or check != 0")).alias("stuck")), f"{work}/room={room}")
+        found = tried.where("not stuck").select("pair", "differing")
+        done = found if done is None else done.unionByName(found)
+        stuck = tried.where("stuck").select("pair")
+        if stuck.isEmpty():
+            return done
+        pairs, room = pairs.join(stuck, "pair", "left_semi"), 2 * room
+
+
+def compare_versions(texts: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
+    """Fingerprint a text column and compare it with other text columns of the same row.
+
+    The text columns are replaced by ``fingerprint``, ``<other>_fingerprint`` and
+    ``near_<other>``: the digests that both sketches share as a part of all, from 0
+    to 1.  Two empty or null texts are alike (1).  Every row is one of its own:
+    repeated rows and null ids stay as they are, and an empty table stays empty.
+    Columns that already have the name of a result are replaced by it.
+    """
+    columns, work = [text, *others], new_work_dir(texts.sparkSession, "fingerprints")
+    results = {"fingerprint", *(f"{c}_fingerprint" for c in others), *(f"near_{c}" for c in others)}
+    kept = [c for c in texts.columns if c not in results.union(columns)]
+    digests = texts.select(F.struct(F.lit(0), *(F.col(f"`{c}`") for c in kept)).alias("row"), *(
+        paragraph_digests(F.col(c)).alias(f"digests{i}") for i, c in enumerate(columns)))
+    stored = materialize(digests.withColumn("id", F.monotonically_increasing_id()),
+                         f"{work}/digests")
+    n = len(others)
+    pairs = stored.select(F.col("digests0").alias("a"), F.explode(F.array(*(
+        F.struct((F.col("id") * n + i).alias("pair"), F.col(f"digests{i + 1}").alias("b"))
+        for i in range(n)))).alias("other")).select("a", "other.*")
+    counts = differing_digests(pairs).groupBy(F.expr(f"pair div {n}").alias("id")).agg(*(
+        F.max(F.when(F.col("pair") % n == i, F.size("differing"))).alias(f"differing{i}")
+        for i in range(n)))
+
+    def near(i: int) -> Column:
+        total = F.size("digests0") + F.size(f"digests{i + 1}")
+        return F.when(total == 0, 1.0).otherwise(
+            1 - F.coalesce(f"differing{i}", F.lit(0)) / total)
+
+    return stored.join(counts, "id", "left").select(
+        *(F.col("row")[c].alias(c) for c in kept),
+        fingerprint(F.col("digests0")).alias("fingerprint"),
+        *(fingerprint(F.col(f"digests{i + 1}")).alias(f"{c}_fingerprint")
+          for i, c in enumerate(others)),
+        *(near(i).alias(f"near_{c}") for i, c in enumerate(others)))

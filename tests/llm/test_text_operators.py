@@ -210,20 +210,23 @@ def test_account_numbers_end_where_their_country_says(spark):
 def test_sketches_recover_exact_differences(spark):
     rows = []
     for k, (shared, left, right) in enumerate([(0, 0, 0), (5, 0, 0), (30, 2, 3), (3, 40, 60),
-                                               (0, 0, 25), (0, 150, 120)]):
+                                               (0, 0, 25), (0, 150, 120), (900, 4000, 10)]):
         common = [words(10 * k + 1, 3) + str(i) for i in range(shared)]
         rows.append((k, "\n".join(common + [f"l{k}{i}" for i in range(left)]),
-                     "\n".join(common + [f"r{k}{i}" for i in range(right)]), left + right))
-    table = spark.createDataFrame(rows, "k int, a string, b string, n int")
+                     "\n".join(common + [f"r{k}{i}" for i in range(right)])))
+    # Many small pairs, so that some get stuck and need another try.
+    rows += [(k, "\n".join(f"{k} {i}" for i in range(k % 7)), f"{k} 1\n{k} x")
+             for k in range(10, 2000)]
+    table = spark.createDataFrame(rows, "pair bigint, a string, b string")
     a, b = (fingerprints.paragraph_digests(F.col(c)) for c in "ab")
-    found = table.select("n", a.alias("a"), b.alias("b")).select(
-        "n", fingerprints.differing_digests(F.col("a"), F.col("b")).alias("found"),
-        F.array_union(F.array_except("a", "b"), F.array_except("b", "a")).alias("wanted"),
-        (fingerprints.fingerprint(F.col("a")) == fingerprints.fingerprint(F.col("b")))
-        .alias("same"))
-    for row in found.collect():
-        assert sorted(row["found"]) == sorted(row["wanted"]) and len(row["found"]) == row["n"]
-        assert row["same"] == (row["n"] == 0)
+    pairs = table.select("pair", a.alias("a"), b.alias("b"))
+    found = {r["pair"]: sorted(r["differing"])
+             for r in fingerprints.differing_digests(pairs).collect()}
+    same = fingerprints.fingerprint(F.col("a")) == fingerprints.fingerprint(F.col("b"))
+    for row in pairs.withColumn("same", same).collect():
+        wanted = sorted(set(row["a"]) ^ set(row["b"]))
+        assert found.get(row["pair"], []) == wanted
+        assert row["pair"] > 9 or row["same"] == (not wanted)
 
 
 def test_texts_of_one_line_show_partial_edits(spark):
@@ -234,13 +237,19 @@ def test_texts_of_one_line_show_partial_edits(spark):
         rows.append((text, text[:half] + words(k + 50, n)[:half], words(k + 90, n)))
     rows.append(("日本語の文章はここから始まりますが空白はない", "日本語の文章はここから違う内容になりました", "全然別物"))
     table = spark.createDataFrame(rows, "text string, edited string, other string")
-    digests = table.select(*(fingerprints.paragraph_digests(F.col(c)).alias(c)
-                             for c in table.columns))
-    likeness = digests.select(*(fingerprints.likeness(
-        F.col("text"), F.col(c), fingerprints.differing_digests(F.col("text"), F.col(c))).alias(c)
-        for c in ("edited", "other"))).collect()
-    for row in likeness:
-        assert 0.2 < row["edited"] < 0.8 and row["other"] < 0.1
+    for row in fingerprints.compare_versions(table, "text", ["edited", "other"]).collect():
+        assert 0.2 < row["near_edited"] < 0.8 and row["near_other"] < 0.1
+
+
+def test_versions_of_odd_rows_keep_their_rows(spark):
+    rows = [(None, "one line", "one line"), (None, None, ""), (1, "", "text"), (1, "", "text"),
+            (2, " \n\t", None)]
+    table = spark.createDataFrame(rows, "near bigint, text string, other string").withColumn(
+        "fingerprint", F.lit("an earlier one"))
+    found = fingerprints.compare_versions(table, "text", ["other"])
+    assert sorted((str(r["near"]), r["near_other"]) for r in found.collect()) == [
+        ("1", 0.0), ("1", 0.0), ("2", 1.0), ("None", 1.0), ("None", 1.0)]
+    assert fingerprints.compare_versions(table.limit(0), "text", ["other"]).count() == 0
 
 
 def test_search_matches_brute_force_with_ties(spark):
