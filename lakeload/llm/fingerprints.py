@@ -26,11 +26,11 @@ PART_CELLS = 8
 _PARTS = 3
 #: Texts up to so many characters have their pairs of neighbouring words hashed too,
 #: because they have too few pieces to show a partial edit.
-SHORT_TEXT = 400
-#: A piece has 24 characters or more and ends with a line, after punctuation, after
+SHORT_TEXT = 250
+#: A piece has 48 characters or more and ends with a line, after punctuation, after
 #: a word in -d or -y (about every sixth English word), or where Japanese endings do.
 #: Where no such place comes, it ends after 400 characters.
-PIECES = (r"[^\n]{23,400}?(?:[dy]\s|[.,;:!?)}>]\s?|[。、，！？；]"
+PIECES = (r"[^\n]{47,400}?(?:[dy]\s|[.,;:!?)}>]\s?|[。、，！？；]"
           r"|[\x{3040}-\x{309F}](?![\x{3040}-\x{309F}]))|[^\n]{1,400}")
 #: Passes over the parts of a sketch in one try; roomy sketches need fewer.
 PASSES = 9
@@ -132,11 +132,9 @@ def _peeled(cells: DataFrame, part: int) -> DataFrame:
                    .select("pair", "size", "c.*"))
 
 
-def differing_digests(pairs: DataFrame) -> DataFrame:
-    """Recover the digests that only one text of each pair holds.
+def _recovered(pairs: DataFrame, result: Column) -> DataFrame:
+    """``result`` over the digests recovered (``found``) per pair, for pairs that differ.
 
-    ``pairs`` has a unique ``pair`` (bigint) and the digest arrays ``a`` and ``b``.
-    Returns ``pair`` and ``differing``, the array of digests, for pairs that differ.
     Pairs whose sketches get stuck are tried again with twice the room until none is left.
     """
     work = new_work_dir(pairs.sparkSession, "sketches")
@@ -146,9 +144,8 @@ def differing_digests(pairs: DataFrame) -> DataFrame:
         cells = _subtracted(pairs.repartition("pair"), room)
         for turn in range(PASSES):
             cells = _peeled(cells, turn % _PARTS)
-        tried = materialize(cells.groupBy("pair").agg(
-            F.collect_list("found").alias("differing"),
-            F.max(F.expr("n != 0 or key != 0 or check != 0")).alias("stuck")), f"{work}/room={room}")
+        tried = materialize(cells.groupBy("pair").agg(result.alias("differing"), F.max(F.expr(
+            "n != 0 or key != 0 or check != 0")).alias("stuck")), f"{work}/room={room}")
         found = tried.where("not stuck").select("pair", "differing")
         done = found if done is None else done.unionByName(found)
         stuck = tried.where("stuck").select("pair")
@@ -157,6 +154,15 @@ def differing_digests(pairs: DataFrame) -> DataFrame:
         pairs, room = pairs.join(stuck, "pair", "left_semi"), 2 * room
 
 
+def differing_digests(pairs: DataFrame) -> DataFrame:
+    """Recover the digests that only one text of each pair holds.
+
+    ``pairs`` has a unique ``pair`` (bigint) and the digest arrays ``a`` and ``b``.
+    Returns ``pair`` and ``differing``, the array of digests, for pairs that differ.
+    """
+    return _recovered(pairs, F.collect_list("found"))
+
+
 def compare_versions(texts: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
     """Fingerprint a text column and compare it with other text columns of the same row.
 
@@ -177,16 +183,18 @@ def compare_versions(texts: DataFrame, text: str, others: Sequence[str]) -> Data
     pairs = stored.select(F.col("digests0").alias("a"), F.explode(F.array(*(
         F.struct((F.col("id") * n + i).alias("pair"), F.col(f"digests{i + 1}").alias("b"))
         for i in range(n)))).alias("other")).select("a", "other.*")
-    counts = differing_digests(pairs).groupBy(F.expr(f"pair div {n}").alias("id")).agg(*(
-        F.max(F.when(F.col("pair") % n == i, F.size("differing"))).alias(f"differing{i}")
+    counts = _recovered(pairs, F.count("found")).groupBy(F.expr(f"pair div {n}").alias("id")).agg(*(
+        F.max(F.when(F.col("pair") % n == i, F.col("differing"))).alias(f"differing{i}")
         for i in range(n)))
 
     def near(i: int) -> Column:
-        total = F.size("digests0") + F.size(f"digests{i + 1}")
+        total = F.col("sizes")[0] + F.col("sizes")[i + 1]
         return F.when(total == 0, 1.0).otherwise(
             1 - F.coalesce(f"differing{i}", F.lit(0)) / total)
 
-    return stored.join(counts, "id", "left").select(
+    # Sizes apart from the digests: those whose fingerprint is not wanted need not move.
+    sizes = F.array(*(F.size(f"digests{i}") for i in range(n + 1)))
+    return stored.withColumn("sizes", sizes).join(counts, "id", "left").select(
         *(F.col("row")[c].alias(c) for c in kept),
         fingerprint(F.col("digests0")).alias("fingerprint"),
         *(fingerprint(F.col(f"digests{i + 1}")).alias(f"{c}_fingerprint")
