@@ -11,11 +11,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.functions.lineage import arrival_date
 from lakeload.functions.metadata import add_column_metadata, metadata_rows
+from lakeload.operators.load_profile import profile_by_load, profile_loads
 from lakeload.operators.profile import approx_profile, exact_profile
-from lakeload.plans.bank import bronze_rows
+from lakeload.plans.bank import DATA_COLUMNS, bronze_rows
 from lakeload.session import new_work_dir, read_table, use_utc
 from lakeload.sinks.tables import create_table_if_absent
+from lakeload.sources.landing_files import landed_table
 
 #: The flat lake tables that are profiled.
 PROFILED = ("bank_txn_landing", "consumption_pages", "metering_points", "person_records")
@@ -45,6 +48,17 @@ def table_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _profiles(spark, tables_dir, approx_profile)
 
 
+def bronze_profile_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth, missing values and distinct values of the bank transactions after
+    every arrival day."""
+    use_utc(spark)
+    landed = landed_table(read_table(spark, tables_dir, "bank_txn_landing"), "file_path", "landing")
+    summaries = f"{new_work_dir(spark, 'load-profiles')}/summaries"
+    profile_loads(spark, landed.withColumn("load_date", arrival_date()), "load_date", DATA_COLUMNS,
+                  summaries)
+    return profile_by_load(spark, summaries)
+
+
 def metadata_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotate metering points, store them as Parquet and export the column
     metadata read back from the stored table."""

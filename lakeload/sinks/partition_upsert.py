@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.operators.latest import latest_per_key
-from lakeload.operators.upsert import anti_join_null_safe
-from lakeload.session import new_work_dir, path_exists
+from lakeload.operators.upsert import anti_join_null_safe, merge_into
+from lakeload.session import materialize, new_work_dir, path_exists
+
+#: Partition column of tables that are dealt to buckets by a hash of their key.
+BUCKET = "_bucket"
 
 
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
@@ -66,6 +69,37 @@ def replace_groups(spark: SparkSession, path: str, batch: DataFrame, groups: Seq
     _swap_partitions(spark, newest, path, partition_col)
 
 
+def write_buckets(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Store a table whose key has no natural partition in ``buckets`` partitions."""
+    (df.withColumn(BUCKET, _bucket(keys, buckets)).hint("rebalance", BUCKET)
+     .write.partitionBy(BUCKET).parquet(path))
+
+
+def merge_buckets(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
+                  buckets: int, action: str = "merge_action", **clauses) -> DataFrame:
+    """:func:`merge_into` for a table written by :func:`write_buckets`.
+
+    Only the buckets that hold a key of ``source`` are read, joined, staged and
+    swapped in; the files of the others stay as they are.  Returns the whole table
+    with the action taken on each row.
+    """
+    # At most one value per bucket; as constants they prune both scans below.
+    touched = [r[0] for r in source.select(_bucket(keys, buckets)).distinct().collect()]
+    stored = spark.read.parquet(path)
+    merged = merge_into(stored.where(F.col(BUCKET).isin(touched)).drop(BUCKET), source, keys,
+                        action_col=action, **clauses)
+    staged = materialize(merged.withColumn(BUCKET, _bucket(keys, buckets)),
+                         f"{new_work_dir(spark, 'merge-stage')}/rows")
+    (staged.drop(action).hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    kept = spark.read.parquet(path).where(~F.col(BUCKET).isin(touched))
+    return staged.unionByName(kept.withColumn(action, F.lit("keep"))).drop(BUCKET)
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 def _touched_rows(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
     """Stored rows of the partitions that the batch will overwrite.
 
