@@ -8,7 +8,7 @@ held.  Functions taking ``(spark, tables_dir)`` read the Parquet tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions import localtime as lt
@@ -37,6 +37,33 @@ def daily_sums(readings: DataFrame) -> DataFrame:
     return rollup(readings, "day").select("meter_id", "local_date", "kwh")
 
 
+def completed_hours(readings: DataFrame) -> DataFrame:
+    """Hourly series per meter from its first through its last known hour, without gaps.
+
+    An hour is known by its hourly reading or by all four quarters.  Any other is
+    estimated from the nearest known hours before and after it at the same local
+    hour of day, as their mean, or as the one that exists.
+    """
+    def part(resolution: str, expected: int) -> Column:
+        own = F.when(F.col("resolution") == resolution, F.col("quantity"))
+        return F.when(F.count(own) == expected, F.sum(own))
+
+    known = (readings.groupBy("meter_id", lt.utc_hour("reading_start").alias("hour_start"))
+             .agg(F.coalesce(part("PT1H", 1), part("PT15M", 4)).alias("known"))
+             .where("known is not null"))
+    # A meter has one row per hour, so its hours fit into one row for a moment.
+    hours = known.groupBy("meter_id").agg(F.explode(F.sequence(
+        F.min("hour_start"), F.max("hour_start"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    same_hour = Window.partitionBy("meter_id", lt.local_hour("hour_start"))
+    before = F.last("known", ignorenulls=True).over(same_hour.orderBy("hour_start"))
+    after = F.last("known", ignorenulls=True).over(same_hour.orderBy(F.desc("hour_start")))
+    rows = hours.join(known, ["meter_id", "hour_start"], "left").select(
+        "*", before.alias("before"), after.alias("after"))
+    estimate = F.coalesce((F.col("before") + F.col("after")) / 2, "before", "after")
+    return rows.select("meter_id", "hour_start", F.coalesce("known", estimate).alias("kwh"),
+                       F.col("known").isNull().alias("is_estimated"))
+
+
 # ---------------------------------------------------------------- readings
 
 def readings_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,6 +80,11 @@ def readings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "quality", "fetched_at")
 
 
+def series_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gapless hourly series per meter, estimated hours marked."""
+    return completed_hours(current_readings(_series(spark, tables_dir)))
+
+
 def _rollup(spark: SparkSession, tables_dir: str, grain: str) -> DataFrame:
     return rollup(current_readings(_series(spark, tables_dir)), grain)
 

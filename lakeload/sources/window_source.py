@@ -54,7 +54,9 @@ class _Windows:
     def windows(self, first: dt.date, end: dt.date) -> list[DayWindow]:
         return [DayWindow(first + k * ONE_DAY) for k in range((end - first).days)]
 
-    def read(self, partition: DayWindow) -> Iterator[tuple]:
+    def read(self, partition: DayWindow | None) -> Iterator[tuple]:
+        if partition is None:  # Spark reads once even when there are no windows.
+            return
         first, end = (dt.datetime.combine(day, dt.time(), self.zone).astimezone(dt.timezone.utc)
                       for day in (partition.day, partition.day + ONE_DAY))
         status, body, used = fetch_with_retry(self.fetch, {"window_start": first, "window_end": end},
