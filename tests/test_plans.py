@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.lineage import arrival_date
 from lakeload.plans import bank, consumption, meters
 from lakeload.sources.landing_files import BANK_CSV_SCHEMA, read_csv_partitions
+from lakeload.sources.meter_api import current_readings
 
 
 def _plan(df) -> str:
@@ -49,3 +50,14 @@ def test_typed_transactions_broadcast_dictionaries(spark, data_dir):
     plan = _plan(bank.silver_transactions(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in plan
+
+
+def test_responses_are_not_sorted_by_input_split(spark, data_dir):
+    series = spark.read.parquet(os.path.join(data_dir, "sf0.001", "meter_series.parquet"))
+    before_shuffle = _plan(current_readings(series)).split("Exchange")[-1]
+    assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
+
+
+def test_readings_are_unpacked_without_sorting_them(spark, data_dir):
+    series = spark.read.parquet(os.path.join(data_dir, "sf0.001", "meter_series.parquet"))
+    assert "Aggregate" not in _plan(current_readings(series))

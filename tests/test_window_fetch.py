@@ -81,3 +81,22 @@ def test_meter_requests_and_parsed_responses(spark):
     readings = current_readings(series).collect()
     assert len(readings) == 25 * 3
     assert {r.quantity for r in readings} == {0.5}
+
+
+def test_response_without_points_is_kept_on_request(spark):
+    from lakeload.sources.meter_api import current_readings, responses_to_series
+
+    # made-up responses: one with a repeated position, one without points
+    period = '{"resolution":"PT1H","timeInterval":{"start":"2024-01-01T23:00:00Z"},"Point":[%s]}'
+    points = ",".join('{"position":"%s","quantity":"%s","quality":"A04"}' % p
+                      for p in [(1, 5), (2, 7), (1, 6)])
+    body = ",".join('{"mRID":"%s","TimeSeries":[{"Period":[%s]}]}' % (meter, period % listed)
+                    for meter, listed in [("a", points), ("b", "")])
+    day = dt.datetime(2024, 1, 1, 23, tzinfo=dt.timezone.utc)
+    series = responses_to_series(spark.createDataFrame(
+        [(day, day, day, '{"result":[%s]}' % body)],
+        "window_start timestamp, window_end timestamp, fetched_at timestamp, body string"))
+    rows = current_readings(series, keep_empty=True).orderBy("meter_id", "reading_start").collect()
+    assert [(r.meter_id, r.quantity, r.has_reading) for r in rows] == [
+        ("a", 6.0, True), ("a", 7.0, True), ("b", None, False)]
+    assert current_readings(series).count() == 2
