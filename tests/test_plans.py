@@ -61,3 +61,7 @@ def test_responses_are_not_sorted_by_input_split(spark, data_dir):
 def test_readings_are_unpacked_without_sorting_them(spark, data_dir):
     series = spark.read.parquet(os.path.join(data_dir, "sf0.001", "meter_series.parquet"))
     assert "Aggregate" not in _plan(current_readings(series))
+
+
+def test_completed_series_needs_no_join(spark, data_dir):
+    assert "Join" not in _plan(meters.series_completed(spark, os.path.join(data_dir, "sf0.001")))
