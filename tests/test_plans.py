@@ -65,3 +65,10 @@ def test_readings_are_unpacked_without_sorting_them(spark, data_dir):
 
 def test_completed_series_needs_no_join(spark, data_dir):
     assert "Join" not in _plan(meters.series_completed(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_spike_flags_never_broadcast_readings(spark, data_dir):
+    plan = _plan(meters.spike_flags(spark, os.path.join(data_dir, "sf0.001")))
+    # The medians' own small tables may be broadcast below the join with the readings.
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "ShuffledHashJoin" in joins[0]
