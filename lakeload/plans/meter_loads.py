@@ -54,11 +54,8 @@ def load_meter_readings(spark: SparkSession, series: DataFrame, bronze_path: str
         return {"windows": 0}
     responses = current_responses(batch).withColumn("window_date", lt.local_date("window_start"))
     windows = responses.select(*WINDOW_KEY, "window_date", F.col("fetched_at").alias("new_at"))
-    readings = (current_readings(batch).withColumn("has_reading", F.lit(True))
-                .withColumn("window_date", lt.local_date("window_start")))
-    emptied = (windows.join(readings.select(*WINDOW_KEY).distinct(), WINDOW_KEY, "left_anti")
-               .withColumnRenamed("new_at", "fetched_at").withColumn("has_reading", F.lit(False)))
-    readings = readings.unionByName(emptied, allowMissingColumns=True)
+    readings = current_readings(batch, keep_empty=True).withColumn(
+        "window_date", lt.local_date("window_start"))
     existing = _stored(spark, bronze_path)
     if existing is None:
         new_content = readings
