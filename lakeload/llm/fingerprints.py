@@ -34,6 +34,9 @@ PIECES = (r"[^\n]{23,400}?(?:[dy]\s|[.,;:!?)}>]\s?|[。、，！？；]"
           r"|[\x{3040}-\x{309F}](?![\x{3040}-\x{309F}]))|[^\n]{1,400}")
 #: Passes over the parts of a sketch in one try; roomy sketches need fewer.
 PASSES = 9
+#: Digests whose sketches one task subtracts and peels.  It holds the cells of all
+#: passes at once, a few KB for every digest, so this bounds its memory.
+TASK_DIGESTS = 100_000
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -74,18 +77,19 @@ def fingerprint(digests: Column) -> Column:
         d.alias("key"), *(_cell(d, part, PART_CELLS).alias(f"at{part}")
                           for part in range(_PARTS))))
 
-    def cells(own: Column) -> Column:
+    def cells(own: Column, part: int) -> Column:
         def shown(at: Column) -> Column:
-            inside = F.filter(own, lambda d: (d["at0"] == at) | (d["at1"] == at) | (d["at2"] == at))
+            inside = F.filter(own, lambda d: d[f"at{part}"] == at)
             total = F.aggregate(inside, F.lit(0).cast("bigint"),
                                 lambda x, d: x.bitwiseXOR(d["key"]))
             return F.when(F.size(inside) > 0, F.concat_ws(
                 ":", at.cast("string"), F.size(inside).cast("string"), F.lower(F.hex(total))))
-        return F.array_join(F.transform(
-            F.sequence(F.lit(0), F.lit(_PARTS * PART_CELLS - 1)), shown), ",")
+        first = part * PART_CELLS
+        return F.transform(F.sequence(F.lit(first), F.lit(first + PART_CELLS - 1)), shown)
 
     # The array around them keeps the placed digests from being computed per cell.
-    return F.element_at(F.transform(F.array(placed), cells), 1)
+    return F.element_at(F.transform(F.array(placed), lambda own: F.array_join(
+        F.concat(*(cells(own, part) for part in range(_PARTS))), ",")), 1)
 
 
 def _subtracted(pairs: DataFrame, room: int) -> DataFrame:
@@ -140,10 +144,12 @@ def differing_digests(pairs: DataFrame) -> DataFrame:
     Pairs whose sketches get stuck are tried again with twice the room until none is left.
     """
     work = new_work_dir(pairs.sparkSession, "sketches")
+    digests = pairs.agg(F.sum(F.size("a") + F.size("b"))).first()[0] or 0
+    tasks = digests // TASK_DIGESTS + 1
     room, done = 1, None
     while True:
         # One exchange by pair serves every aggregate that follows.
-        cells = _subtracted(pairs.repartition("pair"), room)
+        cells = _subtracted(pairs.repartition(tasks, "pair"), room)
         for turn in range(PASSES):
             cells = _peeled(cells, turn % _PARTS)
         tried = materialize(cells.groupBy("pair").agg(

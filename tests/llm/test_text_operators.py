@@ -336,3 +336,16 @@ def test_halves_of_a_license_in_two_rows_are_none(spark):
     found = license_scan.license_notices(spark.createDataFrame(
         [*rows, (2, " ".join(text))], "doc_id bigint, text string"))
     assert [(r.doc_id, r.license) for r in found.collect()] == [(2, "MIT")]
+
+
+def test_sketches_are_peeled_in_tasks_of_bounded_size(spark, monkeypatch):
+    frame = type(spark.range(1))
+    asked, repartition = [], frame.repartition
+    monkeypatch.setattr(fingerprints, "TASK_DIGESTS", 100)
+    monkeypatch.setattr(frame, "repartition",
+                        lambda df, *by: asked.append(by[0]) or repartition(df, *by))
+    # 20 pairs of 30 digests each, of which every pair shares all but two
+    pairs = spark.range(20).selectExpr("id pair", "sequence(id, id + 14) a", "sequence(id + 1, id + 15) b")
+    found = {r.pair: sorted(r.differing) for r in fingerprints.differing_digests(pairs).collect()}
+    assert found == {k: [k, k + 15] for k in range(20)}
+    assert asked[0] == 7
