@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from lakeload.functions.lineage import arrival_date
 from lakeload.plans import bank, consumption, meters
 from lakeload.sources.landing_files import BANK_CSV_SCHEMA, read_csv_partitions
 from lakeload.sources.meter_api import current_readings
+from lakeload.streaming.loads import stream_landing_to_bronze
 
 
 def _plan(df) -> str:
@@ -38,6 +40,50 @@ def test_landing_scan_prunes_days(spark, scratch):
     assert [r.day for r in batch.collect()] == [2]
 
 
+def _most_tasks(spark, run) -> int:
+    """Tasks of the largest stage among the Spark jobs that ``run`` starts."""
+    sc = spark.sparkContext
+    tracker = sc.statusTracker()
+
+    def job_now() -> int:
+        group = uuid.uuid4().hex
+        sc.setJobGroup(group, "marks a point in time")
+        sc.parallelize([1], 1).count()
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        return max(tracker.getJobIdsForGroup(group))
+
+    first = job_now()
+    run()
+    jobs = [tracker.getJobInfo(k) for k in range(first + 1, job_now())]
+    stages = [tracker.getStageInfo(s) for job in jobs if job for s in job.stageIds]
+    return max((s.numTasks for s in stages if s), default=0)
+
+
+def test_many_small_files_are_not_looked_up_in_a_task_each(spark, scratch):
+    # made-up landing files, more than Spark looks up without a job
+    n = 60
+    folder = os.path.join(scratch, "landing", "year=2024", "month=1", "day=2")
+    os.makedirs(folder)
+    for k in range(n):
+        with open(os.path.join(folder, f"{k}.csv"), "w", encoding="utf-8") as f:
+            f.write("Status;Instrument_navn;Opdateret_den;Transaktionstype;Antal;Total\n")
+            f.write(f"Udført;Aktie A;02-01-2024;Køb;{k};-1,00\n")
+    base = os.path.join(scratch, "landing")
+
+    def scan():
+        df = read_csv_partitions(spark, base)
+        assert df.columns == [*BANK_CSV_SCHEMA.fieldNames(), "year", "month", "day"]
+        assert sorted(int(r.Antal) for r in df.collect()) == list(range(n))
+
+    def stream():
+        stream_landing_to_bronze(spark, base, base, f"{scratch}/bronze", f"{scratch}/checkpoint")
+
+    assert _most_tasks(spark, scan) < n
+    assert _most_tasks(spark, stream) < n
+    found = spark.read.parquet(f"{scratch}/bronze")
+    assert sorted(int(r.Antal) for r in found.collect()) == list(range(n))
+
+
 @pytest.mark.parametrize("query", [consumption.daily_by_group, consumption.latest_per_hour_key,
                                    meters.rollup_hourly, meters.rolling_24h,
                                    bank.year_type_totals, bank.relanded_files])
