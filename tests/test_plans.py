@@ -40,6 +40,24 @@ def test_landing_scan_prunes_days(spark, scratch):
     assert [r.day for r in batch.collect()] == [2]
 
 
+def test_prefix_scan_lists_only_its_folders(spark, scratch):
+    # made-up landing files; months come with and without a leading zero
+    for month, day in (("01", "01"), ("1", "02"), ("11", "01"), ("02", "01")):
+        folder = os.path.join(scratch, "year=2024", f"month={month}", f"day={day}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "t.csv"), "w", encoding="utf-8") as f:
+            f.write("Status;Instrument_navn;Opdateret_den;Transaktionstype;Antal;Total\n")
+            f.write(f"Udført;Aktie A;{day}-01-2024;Køb;{int(day)};-1,00\n")
+
+    def scan(month: int):
+        return read_csv_partitions(spark, scratch, BANK_CSV_SCHEMA,
+                                   prefix=[("year", 2024), ("month", month)])
+
+    assert len(scan(1).inputFiles()) == 2
+    assert sorted((r.month, r.day, r.Antal) for r in scan(1).collect()) == [(1, 1, "1"), (1, 2, "2")]
+    assert scan(7).count() == 0 and scan(7).columns == scan(1).columns
+
+
 def _most_tasks(spark, run) -> int:
     """Tasks of the largest stage among the Spark jobs that ``run`` starts."""
     sc = spark.sparkContext
