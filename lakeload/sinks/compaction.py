@@ -77,6 +77,8 @@ def compact_table(spark: SparkSession, name: str, folder: str, partition_by: Seq
         table = spark.table(name)
         place = F.pmod(F.xxhash64("_metadata.file_path") + F.col("_metadata.row_index"),
                        F.col("planned"))
+        # One row per partition: no table row has to move to meet its slots.
+        slots = F.broadcast(slots)
         rows = (table.select("*", "_metadata").join(slots, keys)
                 .withColumn("slot", (F.col("first") + place).cast("int")))
         target = f"{folder}/merged-{uuid.uuid4().hex[:12]}"
@@ -84,11 +86,14 @@ def compact_table(spark: SparkSession, name: str, folder: str, partition_by: Seq
         (rows.repartitionById(n_files, "slot").select(*table.columns)
          .write.partitionBy(*keys).parquet(target))
 
-        old = _digest(table.join(slots.select(*keys), keys, "left_semi").select(*table.columns), keys)
-        new = _digest(spark.read.schema(table.schema).parquet(target).select(*table.columns), keys)
+        merged = spark.read.schema(table.schema).parquet(target)
+        old, new = (materialize(_digest(rows.select(*table.columns), keys),
+                                new_work_dir(spark, "compaction-digests"))
+                    for rows in (table.join(F.broadcast(slots.select(*keys)), keys, "left_semi"),
+                                 merged))
         if not old.exceptAll(new).isEmpty() or not new.exceptAll(old).isEmpty():
             raise ChangedRowsError(f"merged files of {name} differ from the old ones")
-        places = spark.read.schema(table.schema).parquet(target).groupBy(*keys).agg(
+        places = merged.groupBy(*keys).agg(
             F.min("_metadata.file_path").alias("file"))
         for row in places.collect():
             spec = ", ".join(f"`{k}`={_quoted(str(row[k]))}" for k in keys)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.lineage import arrival_date
 from lakeload.plans import bank, consumption, meters
+from lakeload.sinks import compaction
 from lakeload.sources.landing_files import BANK_CSV_SCHEMA, read_csv_partitions
 from lakeload.sources.meter_api import current_readings
 from lakeload.streaming.loads import stream_landing_to_bronze
@@ -122,6 +123,23 @@ def test_responses_are_not_sorted_by_input_split(spark, data_dir):
     assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
 
 
+def test_merging_small_files_moves_rows_once(spark, scratch, monkeypatch):
+    spark.range(4000).selectExpr("id", "id % 3 as p").repartition(12).write.partitionBy("p").parquet(
+        f"{scratch}/t")
+    spark.catalog.createTable("moved_once", path=f"{scratch}/t", source="parquet")
+    spark.catalog.recoverPartitions("moved_once")
+    digests, store = [], compaction.materialize
+
+    def stored(df, path):
+        if "digests" in path:
+            digests.append(_plan(df))
+        return store(df, path)
+
+    monkeypatch.setattr(compaction, "materialize", stored)
+    assert compaction.compact_table(spark, "moved_once", f"{scratch}/merged", ["p"]) == 3
+    assert len(digests) == 2 and not any("SortMergeJoin" in plan for plan in digests)
+
+
 def test_readings_are_unpacked_without_sorting_them(spark, data_dir):
     series = spark.read.parquet(os.path.join(data_dir, "sf0.001", "meter_series.parquet"))
     assert "Aggregate" not in _plan(current_readings(series))
