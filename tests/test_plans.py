@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.lineage import arrival_date
 from lakeload.plans import bank, consumption, meters
 from lakeload.sinks import compaction
+from lakeload.sources import meter_api
 from lakeload.sources.landing_files import BANK_CSV_SCHEMA, read_csv_partitions
 from lakeload.sources.meter_api import current_readings
 from lakeload.streaming.loads import stream_landing_to_bronze
@@ -123,6 +124,13 @@ def test_responses_are_not_sorted_by_input_split(spark, data_dir):
     assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
 
 
+def test_more_responses_are_sorted_by_more_tasks(spark, data_dir, monkeypatch):
+    series = spark.read.parquet(os.path.join(data_dir, "sf0.001", "meter_series.parquet"))
+    monkeypatch.setattr(meter_api, "TASK_RESPONSES", series.count() // 30)
+    assert "hashpartitioning(meter_id" in _plan(current_readings(series))
+    assert current_readings(series).rdd.getNumPartitions() >= 30
+
+
 def test_merging_small_files_moves_rows_once(spark, scratch, monkeypatch):
     spark.range(4000).selectExpr("id", "id % 3 as p").repartition(12).write.partitionBy("p").parquet(
         f"{scratch}/t")
