@@ -59,10 +59,17 @@ def keyed_commit_changes(commits: DataFrame, keys: Sequence[str],
 
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows added ('insert') and removed ('delete') between two snapshots,
-    compared as multisets of whole rows without a key."""
-    added = after.exceptAll(before).withColumn("_change_type", F.lit("insert"))
-    removed = before.exceptAll(after).withColumn("_change_type", F.lit("delete"))
-    return added.unionByName(removed)
+    compared as multisets of whole rows without a key.
+
+    Each snapshot is read once: equal rows add up to how many more of them the
+    second one holds.
+    """
+    columns = [F.col(f"`{c}`") for c in before.columns]
+    both = before.withColumn("__more", F.lit(-1)).union(after.withColumn("__more", F.lit(1)))
+    more = both.groupBy(*columns).agg(F.sum("__more").alias("__more")).where("__more != 0")
+    kind = F.when(F.col("__more") > 0, "insert").otherwise("delete")
+    return more.select(*columns, F.explode(F.array_repeat(kind, F.abs("__more").cast("int")))
+                       .alias("_change_type"))
 
 
 def last_change_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -33,15 +33,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    if tiebreak is None:
-        tiebreak = rest
-    ranks = [_expr(o).alias(f"__o{i}") for i, o in enumerate(order)]
-    ties = [F.col(c).alias(f"__t{i}") for i, c in enumerate(tiebreak)]
-    payload = F.struct(*[F.col(c) for c in rest]).alias("__row")
-    agg = F.max if pick == "max" else F.min
-    best = agg(F.struct(*ranks, *ties, payload)).alias("__best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, "__best.__row.*").select(*df.columns)
+    # One struct ranks the rows and carries their values; no column is in it twice.
+    fields: dict[str, Column] = {}
+    for i, o in enumerate([*order, *(rest if tiebreak is None else tiebreak), *rest]):
+        if isinstance(o, str) and o in rest:
+            fields.setdefault(o, F.col(o))
+        else:
+            fields[f"__o{i}"] = _expr(o)
+    best = (F.max if pick == "max" else F.min)(F.struct(*(c.alias(n) for n, c in fields.items())))
+    out = df.groupBy(*keys).agg(best.alias("__best"))
+    return out.select(*(F.col(c) if c in keys else F.col("__best")[c].alias(c)
+                        for c in df.columns))
 
 
 def rank_top(df: DataFrame, partition: Sequence[str], order: Sequence[Column],

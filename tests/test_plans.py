@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.functions.lineage import arrival_date
-from lakeload.plans import bank, consumption, meters
+from lakeload.plans import bank, consumption, meters, persons
 from lakeload.sinks import compaction
 from lakeload.sources import meter_api
 from lakeload.sources.landing_files import BANK_CSV_SCHEMA, read_csv_partitions
@@ -131,6 +131,11 @@ def test_more_responses_are_sorted_by_more_tasks(spark, data_dir, monkeypatch):
     assert current_readings(series).rdd.getNumPartitions() >= 30
 
 
+def test_snapshots_are_read_once_to_compare_them(spark, data_dir):
+    plan = _plan(persons.replace_changes(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("FileScan parquet") == 2
+
+
 def test_merging_small_files_moves_rows_once(spark, scratch, monkeypatch):
     spark.range(4000).selectExpr("id", "id % 3 as p").repartition(12).write.partitionBy("p").parquet(
         f"{scratch}/t")
