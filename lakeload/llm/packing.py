@@ -3,8 +3,9 @@
 Documents become pieces of at most ``capacity`` tokens.  The number of pieces
 of each length (at most ``capacity`` numbers) is all that a best-fit plan
 needs: it says which runs of ranks within a length go to which sequences and
-where.  Every piece then looks up its own rank, so neither the Spark driver nor
-any single task ever sees the documents.
+where.  A piece's rank is its turn among the equally long ones of its own task plus
+those of earlier tasks, so no piece is moved or sorted, and neither the Spark driver
+nor any single task ever sees the documents.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from lakeload.session import materialize, new_work_dir, read_table
 
 CAPACITY = 1024
 END_ID = 2
-#: Pieces of one length that one task ranks.
-RANKED_ROWS = 500_000
 #: Remembered words per Python worker.
 CACHED_WORDS = 400_000
 
@@ -129,8 +128,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id"
 
     Documents of more than ``capacity`` tokens are cut so that only the first
     piece can be shorter.  A null text counts as empty and gives the end id
-    alone.  Returns the id, ``piece``, ``start``, ``length``, ``ids_crc32`` and
-    with ``with_ids`` the ``ids`` themselves.
+    alone.  Returns the id, ``piece``, ``start``, ``length``, ``ids_crc32``, the
+    task (``part``) and the piece's ``turn`` among equally long ones in it, and with
+    ``with_ids`` the ``ids`` themselves.
     """
     small_batches(docs.sparkSession)
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -138,9 +138,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id"
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(tokenizer_path).encode
+        encode, seen = tokenizer(tokenizer_path).encode, [0] * (capacity + 1)
         for batch in batches:
-            rows, pieces, starts, lengths, crcs, ids = [], [], [], [], [], []
+            rows, pieces, starts, lengths, crcs, turns, ids = [], [], [], [], [], [], []
             texts = [text or "" for text in batch.column(1).to_pylist()]
             for row, encoded in enumerate(encode(texts)):
                 tokens = encoded + end
@@ -152,12 +152,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id"
                     starts.append(a)
                     lengths.append(b - a)
                     crcs.append(zlib.crc32(tokens[4 * a:4 * b]))
+                    turns.append(seen[b - a])
+                    seen[b - a] += 1
                     if with_ids:
                         ids.append(tokens[4 * a:4 * b])
             columns = [batch.column(0).take(pa.array(rows, pa.int64())),
                        pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                       pa.array(lengths, pa.int64()), pa.array(crcs, pa.int64())]
-            names = ["id", "piece", "start", "length", "ids_crc32"]
+                       pa.array(lengths, pa.int64()), pa.array(crcs, pa.int64()),
+                       pa.array(turns, pa.int64())]
+            names = ["id", "piece", "start", "length", "ids_crc32", "turn"]
             if with_ids:
                 # One buffer for all pieces, without an object for each.
                 values = np.frombuffer(b"".join(ids), "<u4").view(np.int32)
@@ -166,9 +169,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id"
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint"
+    schema = (f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, "
+              "turn bigint")
     return (picked.mapInArrow(cut, schema + ", ids array<int>" * with_ids)
-            .withColumnRenamed("id", id_col))
+            .withColumn("part", F.spark_partition_id()).withColumnRenamed("id", id_col))
 
 
 class Run(NamedTuple):
@@ -220,31 +224,23 @@ def best_fit_plan(counts: dict[int, int], capacity: int = CAPACITY) -> dict[int,
     return plan
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY,
-                ranked_rows: int = RANKED_ROWS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to
-    ``capacity``.  ``pieces`` must be stored, since it is read more than once.
-
-    Equal rows take different places.  A length that very many rows share is
-    ranked in several parts.
-    """
-    histogram = {r["length"]: r["n"] for r in
-                 pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    plan = best_fit_plan(histogram, capacity)
-    parts = max(1, -(-max(histogram.values(), default=0) // ranked_rows))
-    names = [c for c in pieces.columns if c != "ids"]
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64(*names), F.lit(parts)).cast("int"))
-    within = Window.partitionBy("length", "part").orderBy(*names)
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Replace ``part`` and ``turn`` of :func:`token_pieces` by ``sequence_id`` and
+    ``offset``.  ``pieces`` must be stored, since it is read more than once."""
+    counts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(counts, new_work_dir(pieces.sparkSession, "piece-counts"))
+    plan = best_fit_plan({r["length"]: r["n"] for r in
+                          counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)
-    before = dealt.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")).select(
-        "length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    ranked = dealt.withColumn("rank", F.row_number().over(within) - 1)
-    if parts > 1:
-        ranked = (ranked.join(before, ["length", "part"])
-                  .withColumn("rank", F.col("rank") + F.col("before")).drop("before"))
-
-    schema = ranked.drop("part", "rank").schema
+    before = counts.select("length", "part",
+                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    # At most ``capacity`` small rows per task, so that the ids stay where they are.
+    ranked = (pieces.join(F.broadcast(before), ["length", "part"])
+              .withColumn("rank", F.col("turn") + F.col("before"))
+              .select(*(c for c in pieces.columns if c not in ("part", "turn")), "rank"))
+
+    schema = ranked.drop("rank").schema
     tables = {n: np.array(runs, dtype=np.int64).reshape(-1, 4) for n, runs in plan.items()}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -76,6 +76,9 @@ def test_packing_matches_the_tokenizer_and_fills_sequences(docs, none):
         i for ids in found[found["doc_id"] == 12].sort_values("piece")["ids"] for i in ids]
     assert whole == reference.encode(dict(TEXTS)[12], add_special_tokens=False).ids + [2]
     assert packing.pack_documents(none, path).count() == 0
+    # token ids are not moved between tasks
+    plan = packing.pack_documents(docs, path, with_ids=True)._jdf.queryExecution().executedPlan()
+    assert "Exchange" not in plan.toString().split("BroadcastExchange")[0]
 
 
 def test_best_fit_plan_places_every_piece_once():
