@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,7 @@ class PieceModel:
         model = SentencePieceProcessor(model_file=path)
         self.pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if model.is_byte(i)}
+        self._byte_values = {i: b for b, i in self.bytes.items()}
         scores = {p: (model.get_score(i), i) for i, p in enumerate(self.pieces)
                   if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         # Pieces with a prohibitive score are never part of a best path.
@@ -51,27 +52,44 @@ class PieceModel:
         self.byte_score = min(s for s, _ in self.scores.values()) - BYTE_PENALTY
         #: Without pieces that reach over the start of a word, words are independent.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.scores)
+        #: Neighbouring characters that some piece holds; every path parts all others.
+        self.joined = {p[i:i + 2] for p in self.scores for i in range(len(p) - 1)}
+        #: Score and id of every piece, and of beginnings that are no piece themselves.
+        self._prefixes = {p[:i]: (-np.inf, []) for p in self.scores for i in range(1, len(p))}
+        self._prefixes |= {p: (score, [i]) for p, (score, i) in self.scores.items()}
+        self._spelt = [self.bytes_of(i) for i in range(len(self.pieces))]
         self._known: dict[str, list[int]] = {}
 
+    def bytes_of(self, piece: int) -> bytes:
+        """What an id stands for in UTF-8."""
+        value = self._byte_values.get(piece)
+        return self.pieces[piece].encode() if value is None else bytes([value])
+
     def segment(self, text: str) -> Iterator[list[int]]:
         """The ids of the best path, in runs, as they become final."""
-        base, best, step = 0, [0.0], [(0, [])]
-        for end in range(1, len(text) + 1):
-            top, back = -np.inf, (0, [])
-            for start in range(max(base, end - self.longest), end):
-                found = self.scores.get(text[start:end])
-                if found and best[start - base] + found[0] > top:
-                    top, back = best[start - base] + found[0], (start, [found[1]])
-            raw = text[end - 1].encode("utf-8", "surrogatepass")
-            spelt = best[end - 1 - base] + self.byte_score * len(raw)
-            if spelt > top:
-                top, back = spelt, (end - 1, [self.bytes[b] for b in raw])
-            best.append(top)
-            step.append(back)
-            if end - base >= STRIDE + self.longest and end % STRIDE == 0 or end == len(text):
-                alive = range(end if end == len(text) else max(base, end - self.longest + 1),
-                              end + 1)
-                paths = set(alive)
+        find, single, size, reach = self._prefixes.get, self.scores, len(text), self.longest
+        base, best, step = 0, [0.0, *[-np.inf] * reach], [(0, [])] * (reach + 1)
+        for start, char in enumerate(text):
+            if start % STRIDE == 0:
+                best += [-np.inf] * STRIDE
+                step += [(0, [])] * STRIDE
+            # All paths to ``start`` are known; extend the best one by every piece from here.
+            at = start - base
+            so_far, end = best[at], start + 1
+            if char not in single:
+                raw = char.encode("utf-8", "surrogatepass")
+                spelt = so_far + self.byte_score * len(raw)
+                if spelt > best[at + 1]:
+                    best[at + 1], step[at + 1] = spelt, (start, [self.bytes[b] for b in raw])
+            stop = end
+            while stop <= size and (found := find(text[start:stop])):
+                at += 1
+                stop += 1
+                total = so_far + found[0]
+                if total > best[at]:
+                    best[at], step[at] = total, (start, found[1])
+            if end == size or end % STRIDE == 0 and end - base >= STRIDE + reach:
+                paths = {end} if end == size else set(range(max(base, end - reach + 1), end + 1))
                 while len(paths) > 1:
                     last = max(paths)
                     paths.remove(last)
@@ -96,17 +114,32 @@ class PieceModel:
             self._known = {}
         ids: list[int] = []
         for word in _WORD.findall(text):
-            found = self._known.get(word)
-            if found is None:
-                found = [i for run in self.segment(word) for i in run]
-                if len(word) <= CACHED_CHARS:
-                    self._known[word] = found
-            ids += found
+            ids += self._known.get(word) or self._remembered(word, self._encode_word)
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        of_byte = {i: bytes([b]) for b, i in self.bytes.items()}
-        raw = b"".join(of_byte.get(i) or self.pieces[i].encode() for i in ids)
+    def _remembered(self, text: str, encode: Callable[[str], list[int]]) -> list[int]:
+        found = self._known.get(text)
+        if found is None:
+            found = encode(text)
+            if len(text) <= CACHED_CHARS:
+                self._known[text] = found
+        return found
+
+    def _encode_word(self, word: str) -> list[int]:
+        """Search a word part by part, cut where no piece can reach over."""
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
+        if not cuts:
+            return self._search(word)
+        ids: list[int] = []
+        for start, end in zip([0, *cuts], [*cuts, len(word)]):
+            ids += self._remembered(word[start:end], self._search)
+        return ids
+
+    def _search(self, text: str) -> list[int]:
+        return [i for run in self.segment(text) for i in run]
+
+    def decode(self, ids: Iterable[int]) -> str:
+        raw = b"".join(map(self._spelt.__getitem__, ids))
         return raw.decode("utf-8", "surrogatepass").replace(SPACE, " ")[1:]
 
 

@@ -310,6 +310,14 @@ def test_pieces_score_best_and_decode(docs, none):
     assert pieces.encode_pieces(none, path).count() == 0
 
 
+def test_pieces_search_known_parts_of_words_once(monkeypatch):
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    apart = model.encode("there\nthere") + model.encode("word\nword")
+    monkeypatch.setattr(model, "segment", None)
+    assert model.decode(model.encode("word\nthere")) == "word\nthere"
+    assert set(model.encode("word\nthere")) <= set(apart)
+
+
 def test_license_notices_are_found_whole(spark, docs, none):
     rows = [(k, words(k, 50) + ". " + notice + ". " + words(k + 50, 40))
             for k, notice in enumerate(license_scan.NOTICES.values())]
