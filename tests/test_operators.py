@@ -8,6 +8,7 @@ import decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from lakeload.functions import localtime as lt
 from lakeload.functions.metadata import add_column_metadata, column_metadata, table_metadata
@@ -22,7 +23,7 @@ from lakeload.operators.upsert import (DuplicateMatchError, NullKeyError, keyed_
                                        merge_into, require_keys)
 from lakeload.plans.checkpoints import windows_from
 from lakeload.sinks.checkpoint_store import CheckpointStore
-from lakeload.sinks.tables import SchemaMismatchError, partitioned_write
+from lakeload.sinks.tables import OPEN_FOLDERS, SchemaMismatchError, partitioned_write
 from lakeload.sinks.versioned import VersionedTable
 
 UTC = dt.timezone.utc
@@ -105,6 +106,23 @@ def test_metadata_nests_and_leaves_caller_dicts_alone(spark):
         table_metadata(out, format="yaml")
 
 
+def test_partitioned_write_keeps_folders_open_instead_of_sorting(spark, scratch, monkeypatch):
+    setting, save, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+    before = spark.conf.get(setting)
+
+    def watched(writer, path):
+        seen.append(int(spark.conf.get(setting)))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched)
+    # More folders than one task keeps open.
+    rows = spark.range(900).select("id", (F.col("id") % 300).alias("p")).coalesce(1)
+    partitioned_write(rows, f"{scratch}/many", ["p"])
+    assert seen == [OPEN_FOLDERS] and spark.conf.get(setting) == before
+    stored = spark.read.parquet(f"{scratch}/many")
+    assert sorted(map(tuple, stored.collect())) == [(i, i % 300) for i in range(900)]
+
+
 def test_partitioned_write_rejects_other_schema(spark, scratch):
     path = f"{scratch}/t"
     spark.createDataFrame([(1, "a")], "id int, p string").write.partitionBy("p").parquet(path)
